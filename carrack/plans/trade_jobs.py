@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from carrack.operators import trade
 from carrack.session import scratch_path
-from carrack.sources.sinks import write_partitioned, write_table
+from carrack.sources.sinks import read_back, write_partitioned, write_table
 from carrack.sources.tables import Tables
 
 
@@ -81,8 +81,8 @@ def ingest_trade_extracts(spark: SparkSession, data_dir: str, out_dir: str,
         "year", (F.col("month_id") / 100).cast("int"))
     path = os.path.join(out_dir, "hs4_trade")
     write_partitioned(table, path, ["reporter", "year"])
-    back = spark.read.parquet(path)
-    return back.select("reporter", F.col("year").cast("int").alias("year"), "month_id",
+    back = read_back(spark, path, table.schema)
+    return back.select("reporter", "year", "month_id",
                        "trade_flow_name", "country_id", "country_name", "product_id_hs4",
                        "trade_value", "nb_product", "product_name_hs4")
 
@@ -103,9 +103,11 @@ def validate_trade_extracts(spark: SparkSession, data_dir: str, out_dir: str) ->
 
 def trade_extract_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     out_dir = scratch_path(spark, "trade_extract_validation")
+    checked = trade.trade_line_checks(Tables(spark, data_dir).trade_rows)
     validate_trade_extracts(spark, data_dir, out_dir)
-    clean = spark.read.parquet(os.path.join(out_dir, "clean")).select(
+    clean_schema = checked.drop("reason", "accepted").schema
+    clean = read_back(spark, os.path.join(out_dir, "clean"), clean_schema).select(
         "line_id", F.lit(True).alias("accepted"), F.lit(None).cast("string").alias("reason"))
-    rejected = spark.read.parquet(os.path.join(out_dir, "quarantine")).select(
+    rejected = read_back(spark, os.path.join(out_dir, "quarantine"), checked.drop("accepted").schema).select(
         "line_id", F.lit(False).alias("accepted"), "reason")
     return clean.unionByName(rejected)

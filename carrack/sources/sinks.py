@@ -41,3 +41,9 @@ def write_csv(df: DataFrame, path: str, quote_all: bool = False, single_file: bo
         .option("encoding", "UTF-8")
         .csv(path))
     return path
+
+
+def read_back(spark, path: str, schema) -> "DataFrame":
+    """Read a written table with the schema it was written with, so an empty
+    output (no data files) still reads as an empty table of the right shape."""
+    return spark.read.schema(schema).parquet(path)
