@@ -13,20 +13,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carrack.session import shared_dir
+
 # Rows of a side that may be shipped to every executor.  At a few hundred
 # bytes a row this stays well under the default broadcast size limits.
 BROADCAST_MAX_ROWS = 2_000_000
 
 
 def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when it holds at most ``max_rows`` rows.
+    """``df`` materialised, with a broadcast hint when it holds at most
+    ``max_rows`` rows.
 
-    The count is taken on the side's own (usually tiny, aggregated) plan;
-    nothing is collected beyond one number.
+    The side is checkpointed to the shared folder first, so measuring it and
+    joining it compute it once, and the join reads the saved rows instead of
+    re-running the side's plan.  Nothing but one number reaches the driver.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    shared_dir(df.sparkSession)
+    saved = df.checkpoint(eager=True)
+    if saved.count() <= max_rows:
+        return F.broadcast(saved)
+    return saved
 
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "left",

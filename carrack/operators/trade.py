@@ -1,8 +1,8 @@
 """Customs-extract operators: clean lines, HS4 roll-up, diversity and reports.
 
 Scale notes.  Trade lines are the only input that grows with volume.  The one
-line-level shuffle is the de-duplication of re-sent lines on ``line_id``
-(uniformly spread, so a hot partner or product cannot skew it).  Everything
+line-level shuffle is the de-duplication of re-sent lines, keyed by the
+whole line (uniformly spread, so a hot partner or product cannot skew it).  Everything
 after it is a map-side-combined aggregate whose size is bounded by reporters ×
 months × partners × products × flows, independent of how many lines arrive.
 Windows over rolled rows are partitioned by (reporter, month, partner): a
@@ -31,6 +31,10 @@ def clean_trade_lines(trade_rows: DataFrame, dedupe: bool = True) -> DataFrame:
     product or a known flow are dropped.  Re-sent lines are exact copies, so
     filtering before the de-duplication is equivalent and shrinks its shuffle.
     Callers that only count distinct values may skip the de-duplication.
+
+    Copies share every column, so the de-duplication is a ``distinct`` over
+    the kept columns: a hash aggregate whose shuffle key is the whole line,
+    spread evenly whatever the partner or product.
     """
     cleaned = (trade_rows
             .select(
@@ -43,7 +47,7 @@ def clean_trade_lines(trade_rows: DataFrame, dedupe: bool = True) -> DataFrame:
             .where(F.col("country_id").isNotNull()
                    & F.col("product_id_hs4").isNotNull()
                    & F.col("trade_flow_name").isNotNull()))
-    return cleaned.dropDuplicates(["line_id"]) if dedupe else cleaned
+    return cleaned.distinct() if dedupe else cleaned
 
 
 def hs4_value_rollup(lines: DataFrame) -> DataFrame:
@@ -56,7 +60,7 @@ def hs4_value_rollup(lines: DataFrame) -> DataFrame:
     return (lines.groupBy(*ROLLUP_KEYS)
             .agg(F.coalesce(F.sum("trade_value"), F.lit(0.0)).alias("trade_value"),
                  F.count(F.lit(1)).alias("n_lines"),
-                 F.min("country_name").alias("country_name")))
+                 F.array_min(F.collect_set("country_name")).alias("country_name")))
 
 
 def with_product_diversity(rolled: DataFrame) -> DataFrame:
@@ -166,6 +170,7 @@ def trade_line_checks(trade_rows: DataFrame) -> DataFrame:
                .when(F.col("product_id").isNull() | ~product.rlike("^[0-9]{4,8}$"), F.lit("bad_product"))
                .when(flow.isNull() | ~flow.isin("import", "imports", "export", "exports"), F.lit("bad_flow"))
                .when(F.col("trade_value").isNull(), F.lit("no_value")))
-    return (trade_rows.dropDuplicates(["line_id"])
+    lines = trade_rows.select("line_id", "country_id", "product_id", "trade_flow_name", "trade_value")
+    return (lines.distinct()
             .withColumn("reason", reason)
             .withColumn("accepted", F.col("reason").isNull()))

@@ -8,16 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carrack.operators import comtrade
-from carrack.session import scratch_path
+from carrack.session import scratch_path, shared_dir
 from carrack.sources.sinks import read_back, write_partitioned, write_table
-from carrack.sources.tables import Tables
+from carrack.sources.tables import Tables, spread
 
 DEFAULT_YEARS = (2021, 2022, 2025)
 REPORTERS = ("USA", "CHN")
 
 
 def lines_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Tables(spark, data_dir).comtrade_lines
+    # Tokenising lines is the CPU-heavy step of this stage.
+    return spread(Tables(spark, data_dir).comtrade_lines)
 
 
 def comtrade_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,8 +63,12 @@ def comtrade_merge(spark: SparkSession, data_dir: str, reporter: str = "USA",
 
 
 def normalized_rows(spark: SparkSession, data_dir: str, min_products: int = 200) -> DataFrame:
-    return comtrade.normalize_merged(merged_lines(spark, data_dir, REPORTERS, DEFAULT_YEARS),
-                                     min_products)
+    """Canonical rows of both reporters.  The merged lines are saved to the
+    shared folder first: the diversity count and the rows it gates both read
+    them, and parsing the files is the costly step."""
+    shared_dir(spark)
+    merged = merged_lines(spark, data_dir, REPORTERS, DEFAULT_YEARS).checkpoint()
+    return comtrade.normalize_merged(merged, min_products)
 
 
 def normalize_comtrade(spark: SparkSession, data_dir: str, out_dir: str,

@@ -107,6 +107,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores before CPU-heavy per-row work when the scan
+    yields fewer splits than the cluster has task slots (a table landed as a
+    few large row groups).  A scan that is already split widely is returned
+    unchanged, so large inputs never pay for an extra shuffle."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 class Tables:
     """Named access to the landed tables of one data folder."""
 
