@@ -126,20 +126,21 @@ def guarded_blend(df: DataFrame, delta: F.Column | None = None) -> F.Column:
     return F.when(F.col("n") <= SHORT_SERIES_MAX, short_pred).otherwise(long_pred)
 
 
-def origins(histories: DataFrame, ks=(1, 2, 3), min_rows: int = 0) -> DataFrame:
+def origins(histories: DataFrame, ks=(1, 2, 3), min_rows: int = 0,
+            aligned_arrays: tuple[str, ...] = ()) -> DataFrame:
     """Rolling origins: for each k and series with n > max(k, min_rows), the
     first n-k rows as history, the row n-k+1 as the held-out actual and its
-    calendar month as target.  Columns ``values``, ``months``, ``n`` and
-    ``tm`` are replaced by the truncated ones; ``actual`` and ``label_month``
-    are added."""
+    calendar month as target.  Columns ``values``, ``months``, ``n``, ``tm``
+    and any ``aligned_arrays`` (covariate histories) are replaced by the
+    truncated ones; ``actual`` and ``label_month`` are added, so nothing
+    derived from the result can read the held-out row or later ones."""
     exploded = histories.select("*", F.explode(F.array(*[F.lit(k) for k in ks])).alias("k"))
     exploded = exploded.where((F.col("n") > F.col("k")) & (F.col("n") > min_rows))
     cut = F.col("n") - F.col("k")
     return (exploded
             .withColumn("actual", F.element_at("values", cut + 1))
             .withColumn("label_month", F.element_at("months", cut + 1))
-            .withColumn("values", A.head("values", cut))
-            .withColumn("months", A.head("months", cut))
+            .withColumns({c: A.head(c, cut) for c in ("values", "months", *aligned_arrays)})
             .withColumn("tm", F.col("label_month") % 100)
             .withColumn("full_n", F.col("n"))
             .withColumn("n", cut.cast("int")))
