@@ -255,3 +255,14 @@ def validate_monthly_lines(lines: DataFrame) -> DataFrame:
         "file_name", "line_no", reason.alias("reason"),
         (F.size("fields") > F.col("header_fields")).alias("too_wide"),
         (has_qty & non_negative_number(qty)).alias("merged"))
+
+
+def monthly_lines(lines: DataFrame) -> DataFrame:
+    """Every data line of monthly files (with or without ``qty``), parsed by
+    its own header into the merge columns, without the quantity filter."""
+    monthly = lines.where(F.col("file_name").rlike(MONTHLY_FILE)
+                          & ~F.col("file_name").contains("_final")
+                          & ~F.col("file_name").contains("_Additional"))
+    files = (file_inventory(monthly).where(F.col("kind") == "monthly")
+             .withColumn("names", F.col("header")))
+    return parse_data_lines(monthly, files).select("file_name", "line_no", *typed_columns(MERGE_COLUMNS))

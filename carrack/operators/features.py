@@ -54,6 +54,9 @@ def covariate_detection(panel: DataFrame) -> DataFrame:
 def lagged_pairs(rows: DataFrame, columns: list[str], lags=EXOG_LAGS) -> DataFrame:
     """(reporter, column, lag, x, y) for every history row i > lag: x from row
     i - lag of the same series, y from row i; only finite pairs."""
+    if not columns:
+        return rows.sparkSession.createDataFrame(
+            [], "reporter string, column_name string, lag int, x double, y double")
     w = Window.partitionBy(*SERIES).orderBy("month_id")
     combos = [(c, L, f"_x{i}") for i, (c, L) in enumerate((c, L) for c in columns for L in lags)]
     lagged = rows.select("reporter", F.col("trade_value").alias("y"),
