@@ -1,10 +1,13 @@
 """The global correction model: one robust (Huber) linear regression per
 reporter on the rolling-origin training rows, and its application.
 
-The fit is MLlib's distributed ``LinearRegression`` with the Huber loss; the
-gradient is aggregated over partitions, so the training set never gathers
-on one machine.  Only the fitted coefficients (a few dozen numbers per
-reporter) reach the driver.
+The fit is MLlib's distributed ``LinearRegression`` with the Huber loss;
+its solution is then polished by Newton steps on the joint (coefficients,
+intercept, scale) objective, which is convex for a positive scale.  Each
+step aggregates the gradient and Hessian over partitions (one small partial
+per Arrow batch) and solves the (p+2)-sized system on the driver, so the
+training set never gathers on one machine; only the coefficients and these
+partial sums (a few hundred numbers per batch) reach the driver.
 
 MLlib minimises (1/2n)·Σ(σ + σ·H((y - x·w - b)/σ)) + (λ/2)·‖w‖²; with
 λ = 2·alpha/(2n) = alpha/n this is the objective Σ(σ + σ·H(·)) + alpha·‖w‖²
@@ -13,6 +16,8 @@ divided by 2n, so both have the same minimiser.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -43,8 +48,83 @@ def fit_huber(rows: DataFrame, feature_names: list[str], max_iter: int = 2000,
                           epsilon=HUBER_EPSILON, regParam=HUBER_ALPHA / n, elasticNetParam=0.0,
                           standardization=False, fitIntercept=True, maxIter=max_iter, tol=tol)
     model = lr.fit(data)
-    coefs = {name: float(v) for name, v in zip(feature_names, model.coefficients.toArray())}
-    return coefs, float(model.intercept), float(model.scale)
+    theta = np.append(model.coefficients.toArray(), model.intercept)
+    theta, scale = polish_huber(rows, feature_names, theta, float(model.scale))
+    coefs = {name: float(v) for name, v in zip(feature_names, theta[:-1])}
+    return coefs, float(theta[-1]), float(scale)
+
+
+def _partial_sums(names: list[str], theta: np.ndarray, scale: float, with_hessian: bool):
+    eps = HUBER_EPSILON
+
+    def partials(batches):
+        for pdf in batches:
+            X = np.column_stack([pdf[names].to_numpy(dtype=float), np.ones(len(pdf))])
+            y = pdf["label"].to_numpy(dtype=float)
+            r = y - X @ theta
+            quad = np.abs(r / scale) <= eps
+            obj = np.sum(scale + np.where(quad, r * r / scale, 2 * eps * np.abs(r) - eps * eps * scale))
+            out = [np.array([obj, len(pdf)])]
+            if with_hessian:
+                g_theta = -(np.where(quad, 2 * r / scale, 2 * eps * np.sign(r)) @ X)
+                g_s = np.sum(np.where(quad, 1 - (r / scale) ** 2, 1 - eps * eps))
+                Xq, rq = X[quad], r[quad]
+                h_tt = (Xq.T @ Xq) * (2 / scale)
+                h_ts = Xq.T @ (2 * rq / scale ** 2)
+                h_ss = np.sum(2 * rq ** 2 / scale ** 3)
+                out += [g_theta, [g_s], h_tt.ravel(), h_ts, [h_ss]]
+            yield pd.DataFrame({"v": [np.concatenate(out).tolist()]})
+    return partials
+
+
+def _evaluate(rows: DataFrame, names, theta, scale, with_hessian):
+    parts = rows.select("label", *names).mapInPandas(
+        _partial_sums(names, theta, scale, with_hessian), "v array<double>").collect()
+    total = np.sum([np.array(p.v) for p in parts], axis=0)
+    k = len(theta)
+    obj = total[0] + HUBER_ALPHA * float(theta[:-1] @ theta[:-1])
+    if not with_hessian:
+        return obj, None, None
+    g = np.append(total[2:2 + k], total[2 + k])
+    g[:k] += np.append(2 * HUBER_ALPHA * theta[:-1], 0.0)
+    off = 3 + k
+    h_tt = total[off:off + k * k].reshape(k, k)
+    h_ts = total[off + k * k:off + k * k + k]
+    h_ss = total[off + k * k + k]
+    H = np.zeros((k + 1, k + 1))
+    H[:k, :k] = h_tt + np.diag(np.append(np.full(k - 1, 2 * HUBER_ALPHA), 0.0))
+    H[:k, k] = H[k, :k] = h_ts
+    H[k, k] = h_ss
+    return obj, g, H
+
+
+def polish_huber(rows: DataFrame, names: list[str], theta: np.ndarray, scale: float,
+                 max_steps: int = 30, gtol: float = 1e-10) -> tuple[np.ndarray, float]:
+    """Newton steps with backtracking on Σ(s + s·H(r/s)) + alpha·‖w‖² from a
+    starting point; stops when a step no longer lowers the objective or the
+    gradient is negligible."""
+    rows = rows.select("label", *names).checkpoint()
+    for _ in range(max_steps):
+        obj, g, H = _evaluate(rows, names, theta, scale, True)
+        if not np.all(np.isfinite(g)) or np.max(np.abs(g)) <= gtol * max(1.0, abs(obj)):
+            break
+        try:
+            step = -np.linalg.solve(H + 1e-12 * np.eye(len(g)) * max(1.0, np.abs(np.diag(H)).max()), g)
+        except np.linalg.LinAlgError:
+            step = -g
+        t, improved = 1.0, False
+        for _ in range(40):
+            new_scale = scale + t * step[-1]
+            if new_scale > 0:
+                cand = theta + t * step[:-1]
+                new_obj, _, _ = _evaluate(rows, names, cand, new_scale, False)
+                if new_obj < obj:
+                    theta, scale, improved = cand, new_scale, True
+                    break
+            t /= 2
+        if not improved:
+            break
+    return theta, scale
 
 
 def coefficient_rows(spark, fits: dict[str, tuple[dict[str, float], float, float]]) -> DataFrame:

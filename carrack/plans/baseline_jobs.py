@@ -26,7 +26,9 @@ def stats_frame(views: SeriesViews) -> DataFrame:
     """Histories of the aligned series with every baseline statistic for the
     test month."""
     hist = views.histories().withColumn("tm", F.lit(views.test_month % 100))
-    return bl.baseline(hist)
+    # Saved once: the statistics are deep array expressions, and every query
+    # built on them would otherwise re-analyse and re-evaluate the trees.
+    return bl.baseline(hist).checkpoint()
 
 
 def _stats(spark, data_dir, materialize=False, **args) -> DataFrame:
@@ -101,7 +103,7 @@ def backtest_baseline_smape(spark: SparkSession, data_dir: str, ks=(1, 2, 3), **
     views = series_views(spark, data_dir, **args)
     hist = views.histories()
     cut = bl.origins(hist, ks)
-    st = bl.baseline(cut)
+    st = bl.baseline(cut).checkpoint()
     pred = st.select("reporter", "k", "actual", bl.guarded_blend(st).alias("forecast"))
     return (pred.groupBy("reporter", "k")
             .agg(smape("actual", "forecast").alias("smape"), smape_pairs("actual", "forecast").alias("n_pairs"))
