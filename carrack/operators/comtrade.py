@@ -46,6 +46,30 @@ def file_kind(file_name) -> F.Column:
              .otherwise(F.lit("other")))
 
 
+def _describe(files: DataFrame) -> DataFrame:
+    """Kind, reporter, flow, month, encoding, header names and acceptance of
+    per-file aggregates holding ``utf8`` and ``header_raw``."""
+    monthly = F.col("kind") == "monthly"
+    return (files
+            .withColumn("kind", file_kind("file_name"))
+            .withColumn("header", csv_fields(decode_as("header_raw", "utf8")))
+            .withColumn("has_qty", F.coalesce(F.array_contains("header", "qty"), F.lit(False)))
+            .withColumn("reporter", F.when(monthly, F.substring("file_name", 1, 3)))
+            .withColumn("flow_code", F.when(monthly, F.substring("file_name", 5, 1)))
+            .withColumn("month_id", F.when(monthly, F.substring("file_name", 7, 6).cast("int")))
+            .withColumn("encoding", F.when(F.col("utf8"), F.lit(UTF8)).otherwise(F.lit(LATIN1)))
+            .withColumn("accepted", monthly & F.col("has_qty")))
+
+
+def file_headers(lines: DataFrame) -> DataFrame:
+    """The part of a file's description that parsing needs: encoding (one
+    validity check per line, no tokenising) and header names."""
+    files = lines.groupBy("file_name").agg(
+        F.bool_and(is_utf8("raw")).alias("utf8"),
+        F.max(F.when(F.col("line_no") == 0, F.col("raw"))).alias("header_raw"))
+    return _describe(files).withColumn("header_fields", F.size("header").cast("int"))
+
+
 def file_inventory(lines: DataFrame) -> DataFrame:
     """One row per landed file: kind, reporter, flow, month, encoding, header
     names and widths, ``qty`` presence and acceptance by the monthly merge."""
@@ -61,23 +85,12 @@ def file_inventory(lines: DataFrame) -> DataFrame:
         F.max(F.when(~data, F.col("n_fields"))).alias("header_fields"),
         F.count_if(data).alias("data_lines"),
         F.max(F.when(data, F.col("n_fields"))).alias("max_data_fields"))
-    monthly = F.col("kind") == "monthly"
-    return (files
-            .withColumn("kind", file_kind("file_name"))
-            .withColumn("header", csv_fields(decode_as("header_raw", "utf8")))
-            .withColumn("has_qty", F.coalesce(F.array_contains("header", "qty"), F.lit(False)))
-            .select(
-                "file_name", "kind",
-                F.when(monthly, F.substring("file_name", 1, 3)).alias("reporter"),
-                F.when(monthly, F.substring("file_name", 5, 1)).alias("flow_code"),
-                F.when(monthly, F.substring("file_name", 7, 6).cast("int")).alias("month_id"),
-                F.when(F.col("utf8"), F.lit(UTF8)).otherwise(F.lit(LATIN1)).alias("encoding"),
-                F.col("header_fields").cast("int").alias("header_fields"),
-                F.col("data_lines").cast("long").alias("data_lines"),
-                F.col("max_data_fields").cast("int").alias("max_data_fields"),
-                "has_qty",
-                (monthly & F.col("has_qty")).alias("accepted"),
-                "utf8", "header"))
+    return _describe(files).select(
+        "file_name", "kind", "reporter", "flow_code", "month_id", "encoding",
+        F.col("header_fields").cast("int").alias("header_fields"),
+        F.col("data_lines").cast("long").alias("data_lines"),
+        F.col("max_data_fields").cast("int").alias("max_data_fields"),
+        "has_qty", "accepted", "utf8", "header")
 
 
 def inventory_report(inventory: DataFrame) -> DataFrame:
@@ -131,7 +144,7 @@ def merge_monthly(lines: DataFrame, reporters=("USA",), years=(2021, 2022, 2025)
     lines whose ``qty`` is a number >= 0.  Carries the file's reporter, year
     and flow code for partitioned output."""
     candidates = lines.where(monthly_name_filter(reporters, years))
-    files = (select_monthly_files(file_inventory(candidates), reporters, years)
+    files = (select_monthly_files(file_headers(candidates), reporters, years)
              .withColumn("names", F.col("header")))
     parsed = parse_data_lines(candidates, files)
     typed = parsed.select("file_name", "line_no", *typed_columns(MERGE_COLUMNS))
@@ -141,8 +154,9 @@ def merge_monthly(lines: DataFrame, reporters=("USA",), years=(2021, 2022, 2025)
 def skipped_monthly_files(lines: DataFrame, reporters=("USA",), years=(2021, 2022, 2025)) -> DataFrame:
     """Monthly files of the reporters and years that the merge skips because
     they have no ``qty`` column."""
-    inv = file_inventory(lines.where(monthly_name_filter(reporters, years)))
-    return inventory_report(inv.where((F.col("kind") == "monthly") & ~F.col("has_qty")))
+    files = file_headers(lines.where(monthly_name_filter(reporters, years)))
+    return (files.where((F.col("kind") == "monthly") & ~F.col("has_qty"))
+            .select("file_name", "reporter", "flow_code", "month_id", "encoding", "header_fields"))
 
 
 REQUIRED_FOR_NORMALIZE = ("reporterISO", "period", "flowDesc", "partnerISO", "partnerDesc",
@@ -189,7 +203,7 @@ def repair_combined(lines: DataFrame) -> DataFrame:
     lines whose ``qty`` is a number > 200, or all lines when there is no
     ``qty`` name."""
     candidates = lines.where(F.col("file_name").contains("_combined"))
-    files = (file_inventory(candidates)
+    files = (file_headers(candidates)
              .withColumn("names", F.concat(F.slice("header", 2, 1 << 20), F.array(F.lit("unnamed_extra_col")))))
     parsed = parse_data_lines(candidates, files)
     has_qty = F.array_contains("names", "qty")
@@ -201,7 +215,7 @@ def repair_combined(lines: DataFrame) -> DataFrame:
 
 def check_combined_names(lines: DataFrame) -> None:
     """Fail when the repaired names lack ``refYear`` or ``flowDesc``."""
-    files = file_inventory(lines.where(F.col("file_name").contains("_combined")))
+    files = file_headers(lines.where(F.col("file_name").contains("_combined")))
     names = F.concat(F.slice("header", 2, 1 << 20), F.array(F.lit("unnamed_extra_col")))
     bad = files.where(~F.array_contains(names, "refYear") | ~F.array_contains(names, "flowDesc"))
     rows = bad.select("file_name").limit(20).collect()
@@ -236,7 +250,7 @@ def validate_monthly_lines(lines: DataFrame) -> DataFrame:
     monthly_lines = lines.where(F.col("file_name").rlike(MONTHLY_FILE)
                                 & ~F.col("file_name").contains("_final")
                                 & ~F.col("file_name").contains("_Additional"))
-    files = (file_inventory(monthly_lines).where(F.col("kind") == "monthly")
+    files = (file_headers(monthly_lines).where(F.col("kind") == "monthly")
              .withColumn("names", F.col("header")))
     parsed = parse_data_lines(monthly_lines, files)
     qty_text = field_named("fields", "names", "qty")
@@ -263,6 +277,6 @@ def monthly_lines(lines: DataFrame) -> DataFrame:
     monthly = lines.where(F.col("file_name").rlike(MONTHLY_FILE)
                           & ~F.col("file_name").contains("_final")
                           & ~F.col("file_name").contains("_Additional"))
-    files = (file_inventory(monthly).where(F.col("kind") == "monthly")
+    files = (file_headers(monthly).where(F.col("kind") == "monthly")
              .withColumn("names", F.col("header")))
     return parse_data_lines(monthly, files).select("file_name", "line_no", *typed_columns(MERGE_COLUMNS))

@@ -16,8 +16,23 @@ CASES = [
     ("indicators_prepare", cj.indicators_prepare, ["country_id", "month_id"]),
     ("reer_prepare", cj.reer_prepare, ["country_id", "indicator", "month_id"]),
     ("reer_fanout_report", cj.reer_fanout_report, ["country_id", "month_id"]),
+    ("commodity_wide", cj.commodity_wide, ["month_id_join"]),
+    ("indicator_name_collisions", cj.indicator_name_collisions, ["country_id", "month_id", "name"]),
 ]
 
+ENRICH_KEY = ["reporter", "month_id", "trade_flow_name", "country_id", "product_id_hs4", "reer_indicator"]
+
+
+@pytest.mark.parametrize("gate", [15])
+def test_indicator_enrichment_and_coverage(spark, sf001, gate):
+    # Lowered gate on both sides: no partner-month reaches 200 products here.
+    enriched = duck(sf001, sql.load("indicator_enrichment").replace("> 200", f"> {gate}"))
+    assert len(enriched) > 0
+    assert_same(cj.enrich_indicators(spark, sf001, gate), enriched, ENRICH_KEY)
+    coverage = duck(sf001, sql.load("enrichment_coverage").replace("> 200", f"> {gate}"))
+    from carrack.operators import covariates as cov
+    assert_same(cov.enrichment_coverage(cj.enrich_indicators(spark, sf001, gate)), coverage, ["reporter"])
+
 
 @pytest.mark.parametrize("name,fn,keys", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
