@@ -101,10 +101,13 @@ def parse_data_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Data lines (``line_no > 0``) decoded by their file's encoding and split
     into fields; ``names`` carries the file's field names."""
     meta = small_side(files.select("file_name", "utf8", "names", "header_fields"))
+    # The one-element explode is a plan barrier: filters on parsed fields
+    # (such as the quantity rule) stay above it instead of being pushed down
+    # with a second copy of the tokeniser in them.
     return (lines.where(F.col("line_no") > 0)
             .join(meta, "file_name")
             .select("file_name", "line_no", "names", "header_fields",
-                    csv_fields(decode_as("raw", "utf8")).alias("fields")))
+                    F.explode(F.array(csv_fields(decode_as("raw", "utf8")))).alias("fields")))
 
 
 def typed_columns(columns) -> list[F.Column]:

@@ -44,8 +44,9 @@ def build_session(master: str = "local[*]", app_name: str = "carrack",
 def shared_dir(spark: SparkSession) -> str:
     """Folder every executor can reach: the cluster's ``spark.checkpoint.dir``.
 
-    The setting is read from the session.  Only when it is unset (a local run
-    or a test) is a fresh folder made and registered as the checkpoint folder.
+    The setting is read from the session.  Only when it is unset in a local
+    run (or a test) is a fresh folder made and registered as the checkpoint
+    folder; on a cluster an unset setting is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -55,6 +56,8 @@ def shared_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return configured
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
     local = tempfile.mkdtemp(prefix="carrack-ckpt-")
     sc.setCheckpointDir(local)
     return local
