@@ -37,10 +37,15 @@ class ForecastContext:
         self.encoding = pn.target_mean_encoding(views.rows).checkpoint()
         self.hist = views.histories(with_covariates=True).checkpoint()
 
-    def exog_names(self, reporter: str) -> list[str]:
-        rows = (self.selection.where(F.col("reporter") == reporter).orderBy("rank")
-                .select("column_name", "lag").collect())
-        return [ft.feature_name(r.column_name, int(r.lag)) for r in rows]
+    def exog_names(self) -> DataFrame:
+        """(reporter, names): each reporter's exog feature names in selection
+        rank order; one short row per reporter."""
+        named = self.selection.select(
+            "reporter", "rank",
+            F.concat(F.lit("exog_lag_"), "column_name", F.lit("_L"), F.col("lag").cast("string")).alias("name"))
+        return (named.groupBy("reporter")
+                .agg(F.array_sort(F.collect_list(F.struct("rank", "name"))).alias("ranked"))
+                .select("reporter", F.col("ranked.name").alias("names")))
 
     def _features(self, df: DataFrame) -> DataFrame:
         # The baseline columns are deep array expressions; saving them keeps
@@ -74,17 +79,18 @@ class ForecastContext:
                         *[F.col(c).cast("double").alias(c) for c in ft.BASE_FEATURES], "exog"))
 
     def fit(self) -> DataFrame:
-        """One Huber model per reporter; reporters below the row minimum get
-        none.  Returns (reporter, term, value)."""
-        train = self.training_set().checkpoint()
-        reporters = [r.reporter for r in train.select("reporter").distinct().collect()]
+        """One Huber model per reporter, all fitted together; reporters below
+        the row minimum get none.  Returns (reporter, term, value)."""
+        names = self.exog_names().checkpoint()
+        rows = md.design_vectors(self.training_set(), ft.BASE_FEATURES, names)
+        fitted = md.fit_huber_grouped(rows)
+        # One short name list per reporter with a model: reporters × top-k strings.
+        terms = {r.reporter: ft.BASE_FEATURES + list(r.names or [])
+                 for r in names.where(F.col("reporter").isin(list(fitted))).collect()}
         fits = {}
-        for reporter in sorted(reporters):
-            names = self.exog_names(reporter)
-            rows = md.design(train.where(F.col("reporter") == reporter), ft.BASE_FEATURES, names)
-            fitted = md.fit_huber(rows, ft.BASE_FEATURES + names)
-            if fitted is not None:
-                fits[reporter] = fitted
+        for reporter, (theta, scale) in fitted.items():
+            labels = terms.get(reporter, ft.BASE_FEATURES)
+            fits[reporter] = ({n: float(v) for n, v in zip(labels, theta[:-1])}, float(theta[-1]), float(scale))
         return md.coefficient_rows(self.views.panel.sparkSession, fits)
 
     def forecasts(self, coefficients: DataFrame | None) -> DataFrame:

@@ -74,6 +74,28 @@ def test_huber_recovers_planted_model_and_is_stationary(spark):
     assert abs(gb) / n < 1e-6 and abs(gs) / n < 1e-6
 
 
+def test_grouped_fit_solves_each_reporter_on_its_own_features(spark):
+    # Made-up data: two reporters with different feature counts fitted in one
+    # pass, a third below the row minimum; rows of all three are interleaved.
+    rng = np.random.default_rng(5)
+    data, truth = [], {}
+    for rep, k, n in [("A", 2, 300), ("B", 4, 150), ("C", 3, 19)]:
+        X = rng.normal(0, 1, (n, k)) * np.arange(1, k + 1)
+        y = X @ np.linspace(1, -1, k) + 0.5 + rng.standard_t(2, n) * 0.2
+        truth[rep] = (X, y)
+        data += [(rep, float(yy), [float(v) for v in xx]) for yy, xx in zip(y, X)]
+    rng.shuffle(data)
+    df = spark.createDataFrame(data, "reporter string, label double, x array<double>").repartition(4)
+    fits = md.fit_huber_grouped(df)
+    assert set(fits) == {"A", "B"}
+    for rep, (theta, scale) in fits.items():
+        X, y = truth[rep]
+        assert len(theta) == X.shape[1] + 1 and scale > 0
+        gw, gb, gs = _objective_gradient(X, y, theta[:-1], theta[-1], scale)
+        assert np.all(np.abs(gw * X.std(axis=0)) / len(y) < 1e-6)
+        assert abs(gb) / len(y) < 1e-6 and abs(gs) / len(y) < 1e-6
+
+
 def test_too_few_rows_give_no_model(spark):
     df = spark.createDataFrame([("R", float(i), float(i)) for i in range(19)], "reporter string, label double, f0 double")
     assert md.fit_huber(df, ["f0"]) is None
