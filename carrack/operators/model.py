@@ -180,22 +180,32 @@ def _newton_step(g: np.ndarray, H: np.ndarray) -> np.ndarray:
     return step if np.all(np.isfinite(step)) and step @ g < 0 else -g / d ** 2
 
 
-def fit_huber_grouped(rows: DataFrame, max_iter: int = 100, gtol: float = 1e-10
-                      ) -> dict[str, tuple[np.ndarray, float]]:
+def fit_huber_grouped(rows: DataFrame, max_iter: int = 100, gtol: float = 1e-10,
+                      diagnostics: dict | None = None) -> dict[str, tuple[np.ndarray, float]]:
     """Fit every reporter of ``rows`` (reporter, label, x array<double>);
     returns reporter -> (theta = [w..., b], scale).  Reporters below the row
-    minimum are left out."""
+    minimum are left out.
+
+    When ``diagnostics`` is a dict it receives, per reporter, the training
+    row count, accepted steps, the objective and the largest ratio of a
+    gradient entry to its rounding bound at the last evaluated point, and how
+    the fit ended: ``converged``, ``stalled`` (no step lowered the
+    objective), ``iteration_limit``, ``non_finite`` or ``too_few_rows``."""
     rows = rows.select("reporter", "label", "x").checkpoint()
+    diag = {} if diagnostics is None else diagnostics
     fits = {}
     for rep, total in _reduce(rows, "normal", {}).items():
+        diag[rep] = {"n_rows": int(total[0]), "iterations": 0, "objective": None,
+                     "gradient_ratio": None, "status": "too_few_rows"}
         if total[0] >= MIN_TRAINING_ROWS:
             fits[rep] = _start(total)
+            diag[rep]["status"] = "iteration_limit"
     active = set(fits)
     # Near the minimum a Newton step changes the objective by less than its
     # rounding; such a full step is still taken while it shrinks the
     # gradient, at most ROUNDING_STEPS times in a row.
     flat = {rep: 0 for rep in fits}
-    before_flat: dict[str, tuple[tuple[np.ndarray, float], float]] = {}
+    before_flat: dict[str, tuple[tuple[np.ndarray, float], float, float]] = {}
     for _ in range(max_iter):
         if not active:
             break
@@ -205,17 +215,25 @@ def fit_huber_grouped(rows: DataFrame, max_iter: int = 100, gtol: float = 1e-10
             theta, scale = fits[rep]
             obj, g, H, noise = _newton_system(systems[rep], theta)
             gmax = np.max(np.abs(g)) if np.all(np.isfinite(g)) else np.inf
-            if not np.isfinite(gmax) or gmax <= gtol * max(1.0, abs(obj)) or np.all(np.abs(g) <= noise):
+            diag[rep].update(objective=float(obj), gradient_ratio=float(np.max(np.abs(g) / noise)))
+            if not np.isfinite(gmax):
+                diag[rep]["status"] = "non_finite"
+                continue
+            if gmax <= gtol * max(1.0, abs(obj)) or np.all(np.abs(g) <= noise):
+                diag[rep]["status"] = "converged"
                 continue
             if flat[rep] and gmax >= before_flat[rep][1]:
-                fits[rep] = before_flat[rep][0]
+                # Rounding-level steps stopped helping: back to the point
+                # before them, which is as good as the arithmetic allows.
+                fits[rep], diag[rep]["gradient_ratio"] = before_flat[rep][0], before_flat[rep][2]
+                diag[rep]["status"] = "converged"
                 continue
-            trial[rep] = (theta, scale, _newton_step(g, H), obj, gmax)
+            trial[rep] = (theta, scale, _newton_step(g, H), obj, gmax, diag[rep]["gradient_ratio"])
         if not trial:
             break
         ladders = _reduce(rows, "line", {r: t[:3] for r, t in trial.items()})
         active = set()
-        for rep, (theta, scale, step, obj, gmax) in trial.items():
+        for rep, (theta, scale, step, obj, gmax, ratio) in trial.items():
             k = len(theta)
             values = [v + float(_ridge(k) @ ((theta + 0.5 ** j * step[:-1]) ** 2))
                       for j, v in enumerate(ladders[rep])]
@@ -227,12 +245,14 @@ def fit_huber_grouped(rows: DataFrame, max_iter: int = 100, gtol: float = 1e-10
                   and values[0] - obj <= 1e-12 * max(1.0, abs(obj))):
                 j = 0
                 if not flat[rep]:
-                    before_flat[rep] = (fits[rep], gmax)
+                    before_flat[rep] = (fits[rep], gmax, ratio)
                 flat[rep] += 1
             else:
+                diag[rep]["status"] = "stalled"
                 continue
             t = 0.5 ** j
             fits[rep] = (theta + t * step[:-1], scale + t * step[-1])
+            diag[rep]["iterations"] += 1
             active.add(rep)
     return fits
 

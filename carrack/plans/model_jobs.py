@@ -78,21 +78,37 @@ class ForecastContext:
                 .select(*S, F.col("k").cast("int").alias("k"), "label", F.col("base_adj").alias("base_k"),
                         *[F.col(c).cast("double").alias(c) for c in ft.BASE_FEATURES], "exog"))
 
-    def fit(self) -> DataFrame:
-        """One Huber model per reporter, all fitted together; reporters below
-        the row minimum get none.  Returns (reporter, term, value)."""
+    def _fit_all(self):
         names = self.exog_names().checkpoint()
         rows = md.design_vectors(self.training_set(), ft.BASE_FEATURES, names)
-        fitted = md.fit_huber_grouped(rows)
-        # One short name list per reporter with a model: reporters × top-k strings.
+        diagnostics: dict = {}
+        fitted = md.fit_huber_grouped(rows, diagnostics=diagnostics)
+        # One short name list per reporter: reporters × top-k strings.
         terms = {r.reporter: ft.BASE_FEATURES + list(r.names or [])
-                 for r in names.where(F.col("reporter").isin(list(fitted))).collect()}
+                 for r in names.where(F.col("reporter").isin(list(diagnostics))).collect()}
+        return fitted, terms, diagnostics
+
+    def fit(self) -> DataFrame:
+        """One Huber model per reporter, all fitted together; reporters below
+        the row minimum get none.  Returns (reporter, term, value)."""
+        fitted, terms, _ = self._fit_all()
         fits = {}
         for reporter, (theta, scale) in fitted.items():
             labels = terms.get(reporter, ft.BASE_FEATURES)
             fits[reporter] = ({n: float(v) for n, v in zip(labels, theta[:-1])}, float(theta[-1]), float(scale))
         return md.coefficient_rows(self.views.panel.sparkSession, fits)
 
+    def fit_diagnostics(self) -> DataFrame:
+        """Per reporter: training rows, feature count, accepted Newton steps,
+        final objective, the largest gradient-to-rounding ratio and how the fit
+        ended, so convergence can be checked without refitting."""
+        _, terms, diagnostics = self._fit_all()
+        rows = [(rep, d["n_rows"], len(terms.get(rep, ft.BASE_FEATURES)), d["iterations"],
+                 d["objective"], d["gradient_ratio"], d["status"]) for rep, d in sorted(diagnostics.items())]
+        return self.views.panel.sparkSession.createDataFrame(
+            rows, "reporter string, n_rows bigint, n_features int, iterations int, objective double, "
+                  "gradient_ratio double, status string")
+
     def forecasts(self, coefficients: DataFrame | None) -> DataFrame:
         frame = self.target_frame()
         if coefficients is None:
@@ -134,6 +150,10 @@ def huber_fit(spark: SparkSession, data_dir: str, **args) -> DataFrame:
     return context(spark, data_dir, **args).fit()
 
 
+def huber_fit_diagnostics(spark: SparkSession, data_dir: str, **args) -> DataFrame:
+    return context(spark, data_dir, **args).fit_diagnostics()
+
+
 def coefficients_frame(spark: SparkSession, coefficients) -> DataFrame | None:
     """Accept coefficients as a (reporter, term, value) DataFrame or as a
     dict reporter -> {term: value} (``intercept`` among the terms)."""

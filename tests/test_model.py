@@ -86,8 +86,12 @@ def test_grouped_fit_solves_each_reporter_on_its_own_features(spark):
         data += [(rep, float(yy), [float(v) for v in xx]) for yy, xx in zip(y, X)]
     rng.shuffle(data)
     df = spark.createDataFrame(data, "reporter string, label double, x array<double>").repartition(4)
-    fits = md.fit_huber_grouped(df)
+    diagnostics = {}
+    fits = md.fit_huber_grouped(df, diagnostics=diagnostics)
     assert set(fits) == {"A", "B"}
+    assert {r: (d["n_rows"], d["status"]) for r, d in diagnostics.items()} == {
+        "A": (300, "converged"), "B": (150, "converged"), "C": (19, "too_few_rows")}
+    assert all(diagnostics[r]["iterations"] > 0 and diagnostics[r]["gradient_ratio"] <= 1.0 for r in fits)
     for rep, (theta, scale) in fits.items():
         X, y = truth[rep]
         assert len(theta) == X.shape[1] + 1 and scale > 0
