@@ -174,3 +174,24 @@ def trade_line_checks(trade_rows: DataFrame) -> DataFrame:
     return (lines.distinct()
             .withColumn("reason", reason)
             .withColumn("accepted", F.col("reason").isNull()))
+
+
+def partner_name_variants(lines: DataFrame) -> DataFrame:
+    """Partner ids that carry several spellings of their name in clean lines:
+    one row per reporter, partner id and spelling, with the lines using it,
+    the id's number of spellings and ``reported_name``, the smallest spelling,
+    which is the name the roll-up reports for a group that sees them all.
+
+    The aggregate is per spelling (map-side combined), and the window groups
+    hold one row per spelling of one id, so a partner with a large share of
+    the lines costs no more than any other.
+    """
+    per_name = (lines.where(F.col("country_name").isNotNull())
+                .groupBy("reporter", "country_id", "country_name")
+                .agg(F.count(F.lit(1)).alias("n_lines")))
+    w = Window.partitionBy("reporter", "country_id")
+    return (per_name
+            .withColumn("n_variants", F.count(F.lit(1)).over(w))
+            .withColumn("reported_name", F.min("country_name").over(w))
+            .where(F.col("n_variants") > 1)
+            .select("reporter", "country_id", "country_name", "n_lines", "n_variants", "reported_name"))

@@ -30,6 +30,10 @@ def hs4_rollup(spark: SparkSession, data_dir: str, min_products: int = 200) -> D
     return trade.hs4_rollup(trade.clean_trade_lines(t.trade_rows), t.hs4_names, min_products)
 
 
+def partner_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trade.partner_name_variants(clean_lines(spark, data_dir))
+
+
 def hs4_value_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return value_rollup(spark, data_dir).select(
         "reporter", "month_id", "trade_flow_name", "country_id", "product_id_hs4",

@@ -18,6 +18,7 @@ CASES = [
     ("partner_top20", trade_jobs.partner_top20, ["reporter", "rank"]),
     ("monthly_totals", trade_jobs.monthly_totals, ["reporter", "month_id", "trade_flow_name"]),
     ("trade_extract_validation", trade_jobs.trade_extract_validation, ["line_id"]),
+    ("partner_name_variants", trade_jobs.partner_name_variants, ["reporter", "country_id", "country_name"]),
 ]
 
 
