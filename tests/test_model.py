@@ -128,3 +128,15 @@ def test_no_coefficients_reproduce_the_baseline(spark, sf001):
     assert all(fixed[k] == pytest.approx(base[k], rel=1e-12) for k in base)
     train = ctx.training_set().toPandas()
     assert len(train) > 0 and train["k"].isin([1, 2, 3]).all()
+
+
+def test_fit_diagnostics_cover_every_fitted_reporter(spark, sf001):
+    from carrack.plans import model_jobs, panel_jobs
+    ctx = model_jobs.ForecastContext(panel_jobs.series_views(spark, sf001, min_products=5))
+    diagnostics = ctx.fit_diagnostics().toPandas()
+    fitted = set(ctx.fit().toPandas()["reporter"])
+    assert set(diagnostics["status"]) <= {"converged", "stalled", "iteration_limit", "non_finite", "too_few_rows"}
+    modelled = diagnostics[diagnostics["status"] != "too_few_rows"]
+    assert fitted and set(modelled["reporter"]) == fitted
+    assert (diagnostics.loc[diagnostics["status"] == "too_few_rows", "n_rows"] < md.MIN_TRAINING_ROWS).all()
+    assert (modelled["n_rows"] >= md.MIN_TRAINING_ROWS).all()
