@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carrack.llm import decontaminate, findings, neardup, packing, personal, quality, webtext
+from carrack.llm import decontaminate, findings, neardup, packing, passages, personal, quality, tokenfiles, webtext
 from carrack.llm.common import saved, table
+from carrack.session import scratch_path
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +30,13 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack(table(spark, data_dir, "documents")).drop("ids")
 
 
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the token ids of all documents and describe them as read back."""
+    path = scratch_path(spark, "tokens")
+    tokenfiles.write_tokens(table(spark, data_dir, "documents"), path)
+    return tokenfiles.read_tokens(spark, path).drop("ids")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality counts of every document and whether it stays."""
     measured = saved(quality.measure(table(spark, data_dir, "documents")).select("doc_id", "lang", "quality"), "quality")
@@ -38,6 +46,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
                            "quality.junk_score")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long passages that documents share."""
+    return passages.repeated_passages(table(spark, data_dir, "documents"))
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data found in every document."""
     return personal.personal_data_report(table(spark, data_dir, "documents"))

@@ -28,6 +28,7 @@ from carrack.llm.tokens import WordEncoder, tokenizer_file
 SEQUENCE = 2048
 UNIT = 8  # lengths are rounded up to whole units in the plan, so a piece wastes under 8 ids
 END_ID = 1
+TOLERANCE = 1e-3  # the plan's sequences exceed the linear program's optimum by at most this share
 
 _PIECES = ("doc_id {id}, start long, length long, ids binary, ids_crc32 long, doc_tokens long, "
            "task int, size int, rank long")
@@ -44,7 +45,7 @@ def _cut(definition: str, length: int):
                     for start in range(0, len(ids), length):
                         piece = ids[start : start + length]
                         size = -(-len(piece) // UNIT)
-                        rows.append((doc_id, start, len(piece), piece.astype("<u2" if encoder.narrow else "<u4").tobytes(),
+                        rows.append((doc_id, start, len(piece), encoder.serialised(piece),
                                      zlib.crc32(piece.tobytes()), len(ids), task, size, seen[size]))
                         seen[size] += 1
                 yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids", "ids_crc32", "doc_tokens",
@@ -73,6 +74,27 @@ def _best_pattern(prices: np.ndarray, sizes: np.ndarray, capacity: int) -> tuple
     return float(best[capacity]), pattern
 
 
+def _first_patterns(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """One pattern per size, filled largest first from the sizes still in demand, and how often each is used.
+
+    Every pattern is used until one of its sizes runs out, so the patterns are independent."""
+    patterns, times, left = np.zeros((len(sizes), len(sizes))), np.zeros(len(sizes)), demand.copy()
+    open_sizes = list(range(len(sizes)))[::-1]
+    while open_sizes:
+        room, pattern = capacity, {}
+        for i in open_sizes:
+            if sizes[i] <= room:
+                pattern[i] = room // sizes[i]
+                room -= pattern[i] * sizes[i]
+        last = min(pattern, key=lambda i: left[i] / pattern[i])
+        times[last] = left[last] / pattern[last]
+        for i, n in pattern.items():
+            patterns[i, last] = n
+            left[i] = max(0.0, left[i] - n * times[last])
+        open_sizes.remove(last)
+    return patterns, times
+
+
 def cutting_plan(histogram: dict[int, int], capacity: int, max_patterns: int = 3000) -> list[tuple[dict[int, int], int]]:
     """Patterns ({size: pieces}, times) that together place every piece of the histogram.
 
@@ -82,32 +104,33 @@ def cutting_plan(histogram: dict[int, int], capacity: int, max_patterns: int = 3
     if not len(sizes):
         return []
     demand = np.array([histogram[s] for s in sizes], dtype=float)
-    patterns = np.diag((capacity // sizes).astype(float))
-    inverse = np.diag(1 / patterns.diagonal())
-    times = inverse @ demand
+    patterns, times = _first_patterns(sizes, demand, capacity)
+    inverse, costs = np.linalg.inv(patterns), np.ones(len(sizes))
+    least = 0.0  # proven number of sequences that any plan needs
     for _ in range(max_patterns):
-        value, pattern = _best_pattern(inverse.sum(axis=0), sizes, capacity)
-        if value <= 1 + 1e-7:
-            break
+        prices = costs @ inverse
+        cheapest = int(prices.argmin())
+        if prices[cheapest] < -1e-9:  # it pays to leave places of this size empty
+            pattern, cost = np.zeros(len(sizes)), 0.0
+            pattern[cheapest] = -1
+        else:
+            value, pattern = _best_pattern(np.maximum(prices, 0), sizes, capacity)
+            cost, least = 1.0, max(least, prices @ demand / value)
+            if costs @ times <= least * (1 + TOLERANCE):
+                break
         change = inverse @ pattern
         up = change > 1e-9
         ratio = np.full(len(sizes), np.inf)
         ratio[up] = np.maximum(times[up], 0) / change[up]
         out = int(ratio.argmin())
-        step = ratio[out]
-        times = times - step * change
-        times[out] = step
-        patterns[:, out] = pattern
+        times = times - ratio[out] * change
+        times[out] = ratio[out]
+        patterns[:, out], costs[out] = pattern, cost
         row = inverse[out] / change[out]
         inverse -= np.outer(change, row)
         inverse[out] = row
-    whole = np.floor(np.maximum(times, 0) + 1e-6)
-    left = (demand - patterns @ whole).round().astype(int)
-    while (left < 0).any():  # rounding errors of the inverse: give back a sequence of an overdrawn size
-        size = int(np.flatnonzero(left < 0)[0])
-        column = int(np.flatnonzero((patterns[size] > 0) & (whole > 0))[0])
-        whole[column] -= 1
-        left += patterns[:, column].astype(int)
+    whole = np.floor(np.maximum(times, 0) + 1e-6) * costs
+    left = np.maximum(demand - patterns @ whole, 0).round().astype(int)
     plan = [({int(sizes[i]): int(patterns[i, p]) for i in np.flatnonzero(patterns[:, p])}, int(whole[p]))
             for p in np.flatnonzero(whole)]
     return plan + _best_fit({int(s): int(n) for s, n in zip(sizes, left, strict=True) if n}, capacity)

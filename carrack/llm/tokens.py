@@ -8,12 +8,18 @@ text several times cheaper than encoding every text anew.
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
 
-REMEMBERED_WORDS = 400_000  # the memory is emptied when it is full
+REMEMBERED_WORDS = 1_200_000  # about 200 MB; the memory is emptied when it is full
 LONGEST_REMEMBERED = 48
 
+# A comma or full stop between a letter or digit and white space is always a token of its own, and so
+# is cut off before words are looked up.
+_LAST_MARK = re.compile(r"(?<=[^\W_])([,.])(?=\s|\Z)")
+_LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
+
 _encoders: dict[int, "WordEncoder"] = {}
 
 
@@ -32,7 +38,8 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.narrow = self.tokenizer.get_vocab_size() <= 1 << 16  # ids fit 16 bits
+        self.lowers = '"Lowercase"' in definition
+        self.id_bytes = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self.known: dict[str, bytes] = {"": b""}
 
     @classmethod
@@ -45,7 +52,10 @@ class WordEncoder:
 
     def ids(self, text: str | None, end_id: int) -> np.ndarray:
         """Token ids of the whole text and the end id, as unsigned 32-bit integers."""
-        parts = (text or "").replace("\n", " ").replace("\t", " ").split(" ")
+        text = _LAST_MARK.sub(r" \1", text or "")
+        if self.lowers and "<|" not in text:  # special tokens keep their case
+            text = text.encode("utf-8", "replace").translate(_LOWER).decode()
+        parts = text.replace("\n", " ").replace("\t", " ").split(" ")
         new = [w for w in set(parts) if w not in self.known]
         if len(self.known) + len(new) > REMEMBERED_WORDS:
             self.known = {"": b""}
@@ -59,3 +69,7 @@ class WordEncoder:
             if len(word) > LONGEST_REMEMBERED:
                 del self.known[word]
         return np.append(np.frombuffer(joined, dtype="<u4"), np.uint32(end_id)).astype("<u4")
+
+    def serialised(self, ids: np.ndarray) -> bytes:
+        """Little-endian unsigned integers of ``id_bytes`` bytes."""
+        return ids.astype(f"<u{self.id_bytes}").tobytes()
