@@ -8,8 +8,8 @@ node are compared on their full shingle sets:
 
 * first every node compares its members with one pivot, which already joins most
   of a large group of copies at a cost in proportion to its size;
-* nodes whose members are not yet all connected are compared exhaustively when
-  they are small, and otherwise compared with one more pivot and branched further.
+* nodes whose members are not yet all connected are compared exhaustively when they are
+  small, by one task each, and otherwise compared with one more pivot and branched further.
 
 A pair at the similarity threshold ``t`` shares one four-token path with a chance of
 ``t**4``; sixteen trees miss it with a chance of ``(1 - t**4)**16``, below 1e-5 at 0.85
@@ -22,11 +22,12 @@ form pairs.  Set and document identities in the trees are 64-bit hashes.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carrack.llm.common import saved
@@ -35,7 +36,9 @@ from carrack.llm.shingles import shingle_set
 TREES = 16
 FIRST_TOKENS = 4  # tokens selected before members are first counted
 TOKENS = TREES * FIRST_TOKENS + 32  # the rest serves further branching
-SMALL_NODE = 100  # members up to which a node is compared exhaustively
+# Size up to which a node is compared exhaustively, by one task: members, and shingles of all of them.
+SMALL_NODE, SMALL_NODE_SHINGLES = 4000, 4_000_000
+STEPS = 3  # tokens selected between two comparisons of a large node
 
 _FACTORS = np.random.default_rng(7).integers(1, 2**63, TOKENS, dtype=np.uint64) | np.uint64(1)
 
@@ -90,21 +93,28 @@ def _first_nodes(sets: DataFrame) -> DataFrame:
         F.xxhash64(F.lit(tree), *[_token(F.lit(tree * FIRST_TOKENS + k)) for k in range(FIRST_TOKENS)])
         for tree in range(TREES)
     ]
-    members = sets.select("set_id", F.explode(F.array(*paths)).alias("node"))
+    members = sets.select("set_id", "n_shingles", F.explode(F.array(*paths)).alias("node"))
     shared = members.groupBy("node").count().where("count > 1").select("node")
     return members.join(shared, "node")
 
 
 def _branch(members: DataFrame, tokens: DataFrame, similarity: float, depth: int) -> DataFrame:
-    """Members moved to their child nodes: one selected token each, or two with the
-    chance that brings the mean to 1/similarity."""
-    def child(k: int):
-        position = F.pmod(F.xxhash64("node", F.lit(depth), F.lit(k)), F.lit(TOKENS)).cast("int")
-        return F.xxhash64("node", F.lit(k), _token(position))
+    """Members moved down their trees by ``STEPS`` selected tokens.
 
-    extra = F.pmod(F.xxhash64(F.lit("second"), "node"), F.lit(1000)) < int(1000 * (1 / similarity - 1))
-    children = F.when(extra, F.array(child(0), child(1))).otherwise(F.array(child(0)))
-    return members.join(tokens, "set_id").select("set_id", F.explode(children).alias("node"))
+    Each step selects one token per node, or two with the chance that brings the mean to 1/similarity."""
+    def child(node: Column, *salt: int) -> Column:
+        position = F.pmod(F.xxhash64(node, *map(F.lit, salt)), F.lit(TOKENS)).cast("int")
+        return F.xxhash64(node, F.lit(salt[-1]), _token(position))
+
+    def children(node: Column, step: int) -> Column:
+        extra = F.pmod(F.xxhash64(F.lit("second"), node), F.lit(1000)) < int(1000 * (1 / similarity - 1))
+        return F.when(extra, F.array(child(node, depth, step, 0), child(node, depth, step, 1))).otherwise(
+            F.array(child(node, depth, step, 0)))
+
+    moved = members.join(tokens, "set_id")
+    for step in range(STEPS):
+        moved = moved.select("set_id", "n_shingles", "tokens", F.explode(children(F.col("node"), step)).alias("node"))
+    return moved.select("set_id", "n_shingles", "node")
 
 
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -118,6 +128,56 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("a", "b").distinct())
 
 
+def node_links(ids: np.ndarray, groups: np.ndarray, tokens: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links that connect a node's groups: every two members of different groups are compared, until
+    their groups are one.
+
+    Equal minwise tokens estimate the similarity; only pairs within 3.3 standard deviations of the threshold are
+    compared in full."""
+    sizes = np.array([len(s) for s in sets])
+    names, groups, counts = np.unique(groups, return_inverse=True, return_counts=True)
+    order = np.argsort(counts[groups], kind="stable")  # the largest group last: it need not be compared with itself
+    groups, tokens, sizes = groups[order], tokens[order], sizes[order]
+    share = percent / 100
+    least = (share - 3.3 * (share * (1 - share) / tokens.shape[1]) ** 0.5) * tokens.shape[1]
+    links = []
+    for v in range(len(ids)):
+        rest = np.flatnonzero(groups[v + 1 :] != groups[v]) + v + 1
+        rest = rest[np.minimum(sizes[rest], sizes[v]) * 100 >= np.maximum(sizes[rest], sizes[v]) * percent]
+        if not len(rest):
+            continue
+        same = (tokens[rest] == tokens[v]).sum(axis=1)
+        for u in rest[same >= least][np.argsort(-same[same >= least], kind="stable")]:
+            if groups[u] == groups[v]:
+                continue
+            both = len(np.intersect1d(sets[order[v]], sets[order[u]], assume_unique=True))
+            if both * 100 >= (sizes[v] + sizes[u] - both) * percent:
+                links.append((int(ids[order[v]]), int(ids[order[u]])))
+                groups[groups == groups[u]] = groups[v]
+    return links
+
+
+def _compare_nodes(percent: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: pd.DataFrame | None = None  # the last node may go on in the next batch
+        for batch in itertools.chain(batches, [None]):
+            rows = held if batch is None else batch if held is None else pd.concat([held, batch], ignore_index=True)
+            if rows is None or not len(rows):
+                continue
+            nodes = rows["node"].to_numpy()
+            bounds = [0, *(np.flatnonzero(nodes[1:] != nodes[:-1]) + 1), len(nodes)]
+            if batch is not None:
+                held = rows.iloc[bounds[-2] :].reset_index(drop=True)
+                bounds.pop()
+            ids, labels = rows["set_id"].to_numpy(), rows["label"].to_numpy()
+            links = []
+            for a, b in itertools.pairwise(bounds):
+                tokens = np.frombuffer(b"".join(rows["tokens"][a:b]), dtype="<u4").reshape(b - a, -1).astype(np.uint8)
+                links += node_links(ids[a:b], labels[a:b], tokens, list(rows["shingles"][a:b]), percent)
+            yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+    return run
+
+
 def connected(edges: DataFrame) -> DataFrame:
     """(v, root) for every vertex of the edges (a, b): the smallest vertex it reaches.
 
@@ -169,28 +229,29 @@ def _search(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
             labelled = members.join(groups, "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
         labelled = saved(labelled, "members")
         # the pivot comes from the node's smallest group: the others are more likely done
-        nodes = (labelled.groupBy("node", "label").agg(F.count("*").alias("n"), F.min("set_id").alias("first"))
-                 .groupBy("node").agg(F.sum("n").alias("members"), F.count("*").alias("labels"),
-                                      F.min(F.struct("n", "first", "label")).alias("pivot"))
+        nodes = (labelled.groupBy("node", "label")
+                 .agg(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"), F.min("set_id").alias("first"))
+                 .groupBy("node").agg(F.sum("n").alias("members"), F.sum("shingles").alias("weight"),
+                                      F.count("*").alias("labels"), F.min(F.struct("n", "first", "label")).alias("pivot"))
                  .where("labels > 1"))
         open_nodes = saved(labelled.join(nodes, "node"), "nodes")
         if open_nodes.isEmpty():
             return groups
-        star = open_nodes.where("label != pivot.label").select(
-            F.col("set_id").alias("a"), F.col("pivot.first").alias("b"))
+        large, links = open_nodes, None
         if depth:
-            small = open_nodes.where(F.col("members") <= SMALL_NODE)
-            other = small.select("node", F.col("set_id").alias("b"), F.col("label").alias("label_b"))
-            every = (small.join(other, "node").where("set_id < b and label != label_b")
-                     .select(F.col("set_id").alias("a"), "b"))
-            large = open_nodes.where(F.col("members") > SMALL_NODE)
-            star = star.join(large.select(F.col("set_id").alias("a")).distinct(), "a", "left_semi").union(every)
-            rest = large.where("set_id != pivot.first").select("node", "set_id")
-            members = _branch(rest, sets.select("set_id", "tokens").distinct(), similarity, depth)
-        else:
-            members = open_nodes.select("node", "set_id")
-        pairs = star.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        groups = _merge(groups, saved(_links(pairs, sets, percent), "links"))
+            fits = (F.col("members") <= SMALL_NODE) & (F.col("weight") <= SMALL_NODE_SHINGLES)
+            small = open_nodes.where(fits).select("node", "set_id", "label").join(sets, "set_id")
+            links = (small.select("node", "set_id", "label", "tokens", "shingles").repartition("node")
+                     .sortWithinPartitions("node").mapInPandas(_compare_nodes(percent), "a long, b long").distinct())
+            large = open_nodes.where(~fits)
+        pairs = large.where("label != pivot.label").select(
+            F.least("set_id", "pivot.first").alias("a"), F.greatest("set_id", "pivot.first").alias("b")).distinct()
+        stars = _links(pairs, sets, percent)
+        groups = _merge(groups, saved(stars if links is None else stars.union(links), "links"))
+        members = large.select("node", "set_id", "n_shingles")
+        if depth:
+            members = _branch(large.where("set_id != pivot.first").select("node", "set_id", "n_shingles"),
+                              sets.select("set_id", "tokens"), similarity, depth)
         depth += 1
 
 
@@ -207,14 +268,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) ->
     described = saved(docs.mapInPandas(
         _describe(width), "doc_id long, n_shingles long, set_id long, tokens binary"), "described")
     first = described.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    distinct = described.join(first, ["set_id", "doc_id"], "left_semi").select("set_id", "tokens")
+    distinct = described.join(first, ["set_id", "doc_id"], "left_semi").select("set_id", "n_shingles", "tokens")
     members = saved(_first_nodes(distinct).distinct(), "first-nodes")
 
     met = members.select("set_id").distinct()
     wanted = first.join(met, "set_id", "left_semi").select("doc_id").distinct()
     texts = docs.join(wanted, "doc_id", "left_semi")
     full = texts.mapInPandas(_full_sets(width), "set_id long, shingles array<long>")
-    sets = saved(full.join(distinct.join(met, "set_id", "left_semi"), "set_id").dropDuplicates(["set_id"]), "sets")
+    sets = saved(full.join(distinct.drop("n_shingles").join(met, "set_id", "left_semi"), "set_id").dropDuplicates(["set_id"]), "sets")
 
     groups = _search(members, sets, similarity)
     rows = described.select("doc_id", "n_shingles", "set_id")

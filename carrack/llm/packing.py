@@ -95,6 +95,21 @@ def _first_patterns(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tup
     return patterns, times
 
 
+def _inverse(matrix: np.ndarray) -> np.ndarray:
+    """Gauss-Jordan elimination.  It needs no linear-algebra threads, which can block in a process that
+    also runs Spark's driver."""
+    size = len(matrix)
+    both = np.hstack([matrix, np.eye(size)])
+    for k in range(size):
+        top = k + int(np.abs(both[k:, k]).argmax())
+        both[[k, top]] = both[[top, k]]
+        both[k] /= both[k, k]
+        factors = both[:, k].copy()
+        factors[k] = 0
+        both -= factors[:, None] * both[k]
+    return both[:, size:]
+
+
 def cutting_plan(histogram: dict[int, int], capacity: int, max_patterns: int = 3000) -> list[tuple[dict[int, int], int]]:
     """Patterns ({size: pieces}, times) that together place every piece of the histogram.
 
@@ -105,20 +120,20 @@ def cutting_plan(histogram: dict[int, int], capacity: int, max_patterns: int = 3
         return []
     demand = np.array([histogram[s] for s in sizes], dtype=float)
     patterns, times = _first_patterns(sizes, demand, capacity)
-    inverse, costs = np.linalg.inv(patterns), np.ones(len(sizes))
+    inverse, costs = _inverse(patterns), np.ones(len(sizes))
     least = 0.0  # proven number of sequences that any plan needs
     for _ in range(max_patterns):
-        prices = costs @ inverse
+        prices = (costs[:, None] * inverse).sum(axis=0)
         cheapest = int(prices.argmin())
         if prices[cheapest] < -1e-9:  # it pays to leave places of this size empty
             pattern, cost = np.zeros(len(sizes)), 0.0
             pattern[cheapest] = -1
         else:
             value, pattern = _best_pattern(np.maximum(prices, 0), sizes, capacity)
-            cost, least = 1.0, max(least, prices @ demand / value)
-            if costs @ times <= least * (1 + TOLERANCE):
+            cost, least = 1.0, max(least, (prices * demand).sum() / value)
+            if (costs * times).sum() <= least * (1 + TOLERANCE):
                 break
-        change = inverse @ pattern
+        change = (inverse * pattern).sum(axis=1)
         up = change > 1e-9
         ratio = np.full(len(sizes), np.inf)
         ratio[up] = np.maximum(times[up], 0) / change[up]
@@ -127,10 +142,10 @@ def cutting_plan(histogram: dict[int, int], capacity: int, max_patterns: int = 3
         times[out] = ratio[out]
         patterns[:, out], costs[out] = pattern, cost
         row = inverse[out] / change[out]
-        inverse -= np.outer(change, row)
+        inverse -= change[:, None] * row
         inverse[out] = row
     whole = np.floor(np.maximum(times, 0) + 1e-6) * costs
-    left = np.maximum(demand - patterns @ whole, 0).round().astype(int)
+    left = np.maximum(demand - (patterns * whole).sum(axis=1), 0).round().astype(int)
     plan = [({int(sizes[i]): int(patterns[i, p]) for i in np.flatnonzero(patterns[:, p])}, int(whole[p]))
             for p in np.flatnonzero(whole)]
     return plan + _best_fit({int(s): int(n) for s, n in zip(sizes, left, strict=True) if n}, capacity)
