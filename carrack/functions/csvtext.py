@@ -18,7 +18,8 @@ LATIN1 = "ISO-8859-1"
 
 # One CSV field after a leading comma: a double-quoted field (with "" as an
 # escaped quote and commas allowed inside) or a run of non-comma characters.
-_FIELD = ',("(?:[^"]|"")*"|[^,]*)'
+# The repeats are possessive, so a field of any length needs no stack.
+_FIELD = ',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 
 
 def is_utf8(raw) -> Column:

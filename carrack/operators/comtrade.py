@@ -207,9 +207,9 @@ def repair_combined(lines: DataFrame) -> DataFrame:
     ``qty`` name."""
     candidates = lines.where(F.col("file_name").contains("_combined"))
     files = (file_headers(candidates)
-             .withColumn("names", F.concat(F.slice("header", 2, 1 << 20), F.array(F.lit("unnamed_extra_col")))))
+             .withColumn("names", F.concat(F.slice("header", F.lit(2), F.size("header")), F.array(F.lit("unnamed_extra_col")))))
     parsed = parse_data_lines(candidates, files)
-    has_qty = F.array_contains("names", "qty")
+    has_qty = F.coalesce(F.array_contains("names", "qty"), F.lit(False))
     typed = parsed.select("file_name", "line_no", has_qty.alias("has_qty"), *typed_columns(COMBINED_COLUMNS))
     qty = F.col("qty")
     kept = typed.where(~F.col("has_qty") | (qty.isNotNull() & ~F.isnan(qty) & (qty > 200)))
@@ -219,8 +219,8 @@ def repair_combined(lines: DataFrame) -> DataFrame:
 def check_combined_names(lines: DataFrame) -> None:
     """Fail when the repaired names lack ``refYear`` or ``flowDesc``."""
     files = file_headers(lines.where(F.col("file_name").contains("_combined")))
-    names = F.concat(F.slice("header", 2, 1 << 20), F.array(F.lit("unnamed_extra_col")))
-    bad = files.where(~F.array_contains(names, "refYear") | ~F.array_contains(names, "flowDesc"))
+    names = F.concat(F.slice("header", F.lit(2), F.size("header")), F.array(F.lit("unnamed_extra_col")))
+    bad = files.where(~F.coalesce(F.array_contains(names, "refYear") & F.array_contains(names, "flowDesc"), F.lit(False)))
     rows = bad.select("file_name").limit(20).collect()
     if rows:
         raise ValueError("combined extract lacks refYear or flowDesc: "
@@ -260,7 +260,7 @@ def validate_monthly_lines(lines: DataFrame) -> DataFrame:
     qty = as_double(qty_text)
     value_text = field_named("fields", "names", "primaryValue")
     value = as_double(value_text)
-    has_qty = F.array_contains("names", "qty")
+    has_qty = F.coalesce(F.array_contains("names", "qty"), F.lit(False))
     reason = (F.when(~has_qty, F.lit("no_qty_column"))
                .when(qty_text.isNull(), F.lit("qty_missing"))
                .when(qty.isNull() | F.isnan(qty), F.lit("qty_invalid"))

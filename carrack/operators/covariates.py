@@ -85,7 +85,7 @@ def fx_monthly_rates(fx_responses: DataFrame, start_month: int | None = None,
     winners = fx_winners(fx_responses, start_month, end_month)
     return (winners
             .select(add_months_id(month_id_of_date("requested_date"), 1).alias("month_id_join"),
-                    F.to_date("parsed.date").alias("snapshot_date"),
+                    F.col("parsed.date").try_cast("date").alias("snapshot_date"),
                     F.explode("parsed.rates").alias("currency", "rate_text"))
             .withColumn("rate", F.col("rate_text").try_cast("double"))
             .where(F.col("rate").isNotNull())

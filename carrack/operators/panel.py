@@ -123,8 +123,8 @@ def series_lags(rows: DataFrame, lags=(1, 2, 3, 6, 12)) -> DataFrame:
 def last_observation(histories: DataFrame) -> DataFrame:
     return histories.select(
         *SERIES,
-        F.element_at(F.filter("values", lambda v: v.isNotNull()), -1).alias("last_obs_value"),
-        F.element_at("months", -1).alias("last_obs_month"))
+        F.try_element_at(F.filter("values", lambda v: v.isNotNull()), F.lit(-1)).alias("last_obs_value"),
+        F.try_element_at("months", F.lit(-1)).alias("last_obs_month"))
 
 
 def target_mean_encoding(rows: DataFrame) -> DataFrame:

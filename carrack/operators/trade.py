@@ -86,9 +86,9 @@ def product_dimension(hs4_names: DataFrame) -> DataFrame:
     ``sheet_row`` wins, even when its name is null; names are trimmed."""
     code = pad_hs4("product_id_hs4")
     return (hs4_names
+            .where(F.length(F.trim("product_id_hs4")) > 0)
             .select(code.alias("product_id_hs4"),
                     F.struct(F.col("sheet_row"), F.trim("product_name_hs4").alias("name")).alias("entry"))
-            .where(F.length("product_id_hs4") > 0)
             .groupBy("product_id_hs4")
             .agg(F.max("entry").alias("entry"))
             .select("product_id_hs4", F.col("entry.name").alias("product_name_hs4")))

@@ -8,6 +8,7 @@ statistics as column expressions, one row per series.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,9 +86,12 @@ def baseline_forecast_table(views: SeriesViews) -> DataFrame:
 
 
 def write_forecasts(spark: SparkSession, forecasts: DataFrame, out_dir: str, name: str) -> DataFrame:
-    path = os.path.join(out_dir, name)
-    write_partitioned(forecasts, path, ["month_id"])
-    return read_back(spark, path, forecasts.schema).select(*forecasts.columns)
+    """Write forecasts partitioned by month and return this run's rows; months of
+    earlier runs stay in the folder."""
+    path, run = os.path.join(out_dir, name), uuid.uuid4().hex
+    stamped = forecasts.withColumn("run_id", F.lit(run))
+    write_partitioned(stamped, path, ["month_id"])
+    return read_back(spark, path, stamped.schema).where(F.col("run_id") == run).select(*forecasts.columns)
 
 
 def baseline_forecast(spark: SparkSession, data_dir: str, **args) -> DataFrame:

@@ -16,12 +16,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from carrack.plans import comtrade_jobs, covariate_jobs, trade_jobs
-from carrack.session import scratch_path
+from carrack.session import path_exists, scratch_path
 from carrack.sources.tables import table_path
 
 
-def _present(data_dir: str, *names: str) -> bool:
-    return all(os.path.exists(table_path(data_dir, n)) for n in names) if "://" not in data_dir else True
+def _present(spark: SparkSession, data_dir: str, *names: str) -> bool:
+    return all(path_exists(spark, table_path(data_dir, n)) for n in names)
 
 
 def run_etl(spark: SparkSession, data_dir: str, out_dir: str, min_products: int = 200,
@@ -31,17 +31,17 @@ def run_etl(spark: SparkSession, data_dir: str, out_dir: str, min_products: int
     stage1 = trade_jobs.ingest_trade_extracts(spark, data_dir, os.path.join(out_dir, "stage1"), min_products)
     done.append((1, "hs4_trade", os.path.join(out_dir, "stage1", "hs4_trade"), stage1.count()))
 
-    if external and _present(data_dir, "fx_responses", "commodity_obs", "commodity_series"):
+    if external and _present(spark, data_dir, "fx_responses", "commodity_obs", "commodity_series"):
         path = os.path.join(out_dir, "stage2")
         enriched = covariate_jobs.enrich_external(spark, data_dir, path, min_products)
         done.append((2, "hs4_external", os.path.join(path, "hs4_external"), enriched.count()))
 
-    if comtrade and _present(data_dir, "comtrade_lines"):
+    if comtrade and _present(spark, data_dir, "comtrade_lines"):
         path = os.path.join(out_dir, "stage3")
         canonical = comtrade_jobs.normalize_comtrade(spark, data_dir, path, min_products)
         done.append((3, "comtrade_canonical", os.path.join(path, "comtrade_canonical"), canonical.count()))
 
-    if indicators and _present(data_dir, "macro_indicators", "reer_wide"):
+    if indicators and _present(spark, data_dir, "macro_indicators", "reer_wide"):
         path = os.path.join(out_dir, "stage4")
         with_ind, _ = covariate_jobs.add_indicators(spark, data_dir, path, min_products)
         done.append((4, "with_indicators", os.path.join(path, "with_indicators"), with_ind.count()))

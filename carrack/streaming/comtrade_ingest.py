@@ -27,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from carrack.operators import comtrade
 from carrack.operators.joins import small_side
+from carrack.session import path_exists
 from carrack.sources.tables import COMTRADE_LINES
 
 STAGED_LINES = T.StructType(COMTRADE_LINES.fields + [T.StructField("batch_id", T.LongType())])
@@ -75,7 +76,7 @@ def read_merged(spark: SparkSession, out_dir: str) -> DataFrame:
     schema = ", ".join(
         ["file_name string", "line_no int"]
         + [f"{n} {t}" for n, t in comtrade.MERGE_COLUMNS] + ["batch_id bigint"])
-    if not os.path.exists(merged_dir + "_versions") and "://" not in merged_dir:
+    if not path_exists(spark, merged_dir + "_versions"):  # no batch has been merged yet
         return spark.createDataFrame([], schema).drop("batch_id")
     versions = (spark.read.schema("file_name string, batch_id bigint").parquet(merged_dir + "_versions")
                 .groupBy("file_name").agg(F.max("batch_id").alias("batch_id")))

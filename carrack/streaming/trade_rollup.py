@@ -17,13 +17,13 @@ folder, so a restart neither loses nor repeats lines.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from carrack.operators.trade import ROLLUP_KEYS, clean_trade_lines
+from carrack.session import path_exists
 from carrack.sources.tables import TRADE_ROWS
 
 RESULT_COLUMNS = [*ROLLUP_KEYS, "trade_value", "n_lines"]
@@ -65,7 +65,7 @@ def read_rollup(spark: SparkSession, table_dir: str) -> DataFrame:
     """Current roll-up: per key, the row written by the latest batch."""
     schema = ("reporter string, month_id int, trade_flow_name string, country_id string, "
               "product_id_hs4 string, trade_value double, n_lines bigint, batch_id bigint")
-    if not os.path.exists(table_dir.removeprefix("file:")) and "://" not in table_dir:
+    if not path_exists(spark, table_dir):  # no batch has been written yet
         return spark.createDataFrame([], schema).drop("batch_id")
     log = spark.read.schema(schema).parquet(table_dir)
     latest = log.groupBy(*ROLLUP_KEYS).agg(
