@@ -67,6 +67,7 @@ def _describe(width: int):
                 "n_shingles": [len(s) for s in sets],
                 "set_id": pd.array([_set_id(s) if len(s) else None for s in sets], dtype="Int64"),
                 "tokens": [_minwise(s) if len(s) else None for s in sets],
+                "text_key": batch["text_key"].astype("Int64"),
             })
     return run
 
@@ -256,7 +257,8 @@ def _search(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFrame:
-    """One row per row of ``docs`` (doc_id, text): doc_id, n_shingles, component_id, kept.
+    """One row per row of ``docs`` (doc_id, text): doc_id, n_shingles, component_id, kept, and
+    text_key (xxhash64 of the text), which tells rows of one doc_id apart.
 
     Documents are linked when the Jaccard similarity of their distinct ``width``-word
     shingles is at least ``similarity`` (whole per cents); a component is everything that links reach,
@@ -265,8 +267,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) ->
     Rows that repeat a doc_id with another text are separate members of their components.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    described = saved(docs.mapInPandas(
-        _describe(width), "doc_id long, n_shingles long, set_id long, tokens binary"), "described")
+    described = saved(docs.withColumn("text_key", F.xxhash64("text")).mapInPandas(
+        _describe(width), "doc_id long, n_shingles long, set_id long, tokens binary, text_key long"), "described")
     first = described.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     distinct = described.join(first, ["set_id", "doc_id"], "left_semi").select("set_id", "n_shingles", "tokens")
     members = saved(_first_nodes(distinct).distinct(), "first-nodes")
@@ -278,7 +280,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) ->
     sets = saved(full.join(distinct.drop("n_shingles").join(met, "set_id", "left_semi"), "set_id").dropDuplicates(["set_id"]), "sets")
 
     groups = _search(members, sets, similarity)
-    rows = described.select("doc_id", "n_shingles", "set_id")
+    rows = described.select("doc_id", "n_shingles", "set_id", "text_key")
     if groups is None:
         labelled = rows.withColumn("label", F.col("set_id"))
     else:
@@ -286,4 +288,4 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) ->
     names = labelled.where("label is not null").groupBy("label").agg(F.min("doc_id").alias("component_id"))
     return labelled.join(names, "label", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
-    ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+        F.col("doc_id").eqNullSafe(F.coalesce("component_id", "doc_id")).alias("kept"), "text_key")

@@ -23,8 +23,10 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near-duplicates: five-word shingles, similarity 0.8."""
-    dropped = neardup.near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    left = docs.join(dropped, "doc_id", "left_anti")
+    dropped = neardup.near_duplicates(docs).where("not kept").select(
+        F.col("doc_id").alias("dropped"), "text_key").distinct()
+    same_row = docs["doc_id"].eqNullSafe(dropped["dropped"]) & (F.xxhash64(docs["text"]) == dropped["text_key"])
+    left = docs.join(dropped, same_row, "left_anti")
     repeated = left.groupBy("doc_id", F.xxhash64("text").alias("same")).count().where("count > 1 and doc_id is not null")
     twice = left.join(repeated.select("doc_id").distinct(), "doc_id", "left_semi")
     once = left.join(repeated.select("doc_id").distinct(), "doc_id", "left_anti")
