@@ -8,16 +8,13 @@ text several times cheaper than encoding every text anew.
 from __future__ import annotations
 
 import os
-import re
+from array import array
 
 import numpy as np
 
-REMEMBERED_WORDS = 1_200_000  # about 200 MB; the memory is emptied when it is full
+REMEMBERED_WORDS = 1_200_000  # about 200 MB; the memory is emptied once it holds more
 LONGEST_REMEMBERED = 48
 
-# A comma or full stop between a letter or digit and white space is always a token of its own, and so
-# is cut off before words are looked up.
-_LAST_MARK = re.compile(r"(?<=[^\W_])([,.])(?=\s|\Z)")
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 _encoders: dict[int, "WordEncoder"] = {}
@@ -32,6 +29,23 @@ def tokenizer_file(path: str | None = None) -> str:
         return file.read()
 
 
+class _Words(dict):
+    """Serialised ids of every word looked up, encoded when first met."""
+
+    def __init__(self, tokenizer):
+        super().__init__({"": b""})
+        self.tokenizer = tokenizer
+
+    def __missing__(self, word: str) -> bytes:
+        if word[-1] in ",." and word[-2:-1].isalnum():  # a mark after a letter or digit is a token of its own
+            ids = self[word[:-1]] + self[word[-1]]
+        else:
+            ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        if len(word) <= LONGEST_REMEMBERED:
+            self[word] = ids
+        return ids
+
+
 class WordEncoder:
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -40,7 +54,7 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.lowers = '"Lowercase"' in definition
         self.id_bytes = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
-        self.known: dict[str, bytes] = {"": b""}
+        self.known = _Words(self.tokenizer)
 
     @classmethod
     def of(cls, definition: str) -> "WordEncoder":
@@ -52,22 +66,13 @@ class WordEncoder:
 
     def ids(self, text: str | None, end_id: int) -> np.ndarray:
         """Token ids of the whole text and the end id, as unsigned 32-bit integers."""
-        text = _LAST_MARK.sub(r" \1", text or "")
+        text = text or ""
         if self.lowers and "<|" not in text:  # special tokens keep their case
             text = text.encode("utf-8", "replace").translate(_LOWER).decode()
-        parts = text.replace("\n", " ").replace("\t", " ").split(" ")
-        new = [w for w in set(parts) if w not in self.known]
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self.known = {"": b""}
-            new = list(set(parts) - {""})
-        for at in range(0, len(new), 1000):
-            words = new[at : at + 1000]
-            for word, code in zip(words, self.tokenizer.encode_batch(words, add_special_tokens=False), strict=True):
-                self.known[word] = np.array(code.ids, dtype="<u4").tobytes()
-        joined = b"".join(map(self.known.__getitem__, parts))
-        for word in new:
-            if len(word) > LONGEST_REMEMBERED:
-                del self.known[word]
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known = _Words(self.tokenizer)
+        words = text.replace("\n", " ").replace("\t", " ").split(" ")
+        joined = b"".join(map(self.known.__getitem__, words))
         return np.append(np.frombuffer(joined, dtype="<u4"), np.uint32(end_id)).astype("<u4")
 
     def serialised(self, ids: np.ndarray) -> bytes:
