@@ -85,7 +85,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str | None = None) -> No
     spark.createDataFrame([(hashlib.sha256(dictionary).hexdigest(), bytearray(dictionary))],
                           "dictionary_hash string, dictionary binary").coalesce(1).write.parquet(f"{path}/dictionary")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    ordered = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    # the text's hash splits rows that share one doc_id
+    ordered = docs.repartitionByRange("doc_id", F.xxhash64("text")).sortWithinPartitions("doc_id")
     ordered.mapInPandas(_write(definition, dictionary), _BLOCKS.format(id=kind)).write.parquet(f"{path}/blocks")
 
 
