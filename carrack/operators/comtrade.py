@@ -61,13 +61,19 @@ def _describe(files: DataFrame) -> DataFrame:
             .withColumn("accepted", monthly & F.col("has_qty")))
 
 
+def _with_header_line(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per-file aggregates joined with the raw header line.  Only header lines
+    are grouped here: an aggregate over binary text sorts its input, which
+    must not be every data line."""
+    headers = lines.where(F.col("line_no") == 0).groupBy("file_name").agg(F.max("raw").alias("header_raw"))
+    return files.join(headers, "file_name", "left")
+
+
 def file_headers(lines: DataFrame) -> DataFrame:
     """The part of a file's description that parsing needs: encoding (one
     validity check per line, no tokenising) and header names."""
-    files = lines.groupBy("file_name").agg(
-        F.bool_and(is_utf8("raw")).alias("utf8"),
-        F.max(F.when(F.col("line_no") == 0, F.col("raw"))).alias("header_raw"))
-    return _describe(files).withColumn("header_fields", F.size("header").cast("int"))
+    files = lines.groupBy("file_name").agg(F.bool_and(is_utf8("raw")).alias("utf8"))
+    return _describe(_with_header_line(files, lines)).withColumn("header_fields", F.size("header").cast("int"))
 
 
 def file_inventory(lines: DataFrame) -> DataFrame:
@@ -76,16 +82,14 @@ def file_inventory(lines: DataFrame) -> DataFrame:
     per_line = lines.select(
         "file_name", "line_no",
         is_utf8("raw").alias("valid_utf8"),
-        field_count("raw").alias("n_fields"),
-        F.when(F.col("line_no") == 0, F.col("raw")).alias("header_raw"))
+        field_count("raw").alias("n_fields"))
     data = F.col("line_no") > 0
     files = per_line.groupBy("file_name").agg(
         F.bool_and("valid_utf8").alias("utf8"),
-        F.max("header_raw").alias("header_raw"),
         F.max(F.when(~data, F.col("n_fields"))).alias("header_fields"),
         F.count_if(data).alias("data_lines"),
         F.max(F.when(data, F.col("n_fields"))).alias("max_data_fields"))
-    return _describe(files).select(
+    return _describe(_with_header_line(files, lines)).select(
         "file_name", "kind", "reporter", "flow_code", "month_id", "encoding",
         F.col("header_fields").cast("int").alias("header_fields"),
         F.col("data_lines").cast("long").alias("data_lines"),
@@ -172,6 +176,17 @@ def require_columns(df: DataFrame, names) -> None:
         raise ValueError(f"missing required columns: {', '.join(missing)}")
 
 
+def check_monthly_headers(lines: DataFrame, reporters, years, names=REQUIRED_FOR_NORMALIZE) -> None:
+    """Fail when a monthly file that the merge accepts lacks one of the columns,
+    naming the files (the first 20) and what they lack."""
+    files = select_monthly_files(file_headers(lines.where(monthly_name_filter(reporters, years))), reporters, years)
+    missing = F.array_except(F.array(*map(F.lit, names)), F.col("header"))
+    rows = files.select("file_name", missing.alias("missing")).where(F.size("missing") > 0).limit(20).collect()
+    if rows:
+        raise ValueError("missing required columns: " + "; ".join(
+            f"{', '.join(r.missing)} in {r.file_name}" for r in rows))
+
+
 def normalize_merged(merged: DataFrame, min_products: int = 200) -> DataFrame:
     """Canonical trade rows from merged lines with a per-flow diversity count.
 

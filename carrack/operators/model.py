@@ -258,6 +258,14 @@ def fit_huber_grouped(rows: DataFrame, max_iter: int = 100, gtol: float = 1e-10,
     return fits
 
 
+def require_converged(diagnostics: dict) -> None:
+    """Fail when a fit ended anywhere but at its minimum, naming the reporters."""
+    bad = {rep: d["status"] for rep, d in diagnostics.items() if d["status"] not in ("converged", "too_few_rows")}
+    if bad:
+        raise ValueError("the correction fit did not converge: "
+                         + ", ".join(f"{rep} ({status})" for rep, status in sorted(bad.items())))
+
+
 def fit_huber(rows: DataFrame, feature_names: list[str], max_iter: int = 100
               ) -> tuple[dict[str, float], float, float] | None:
     """Fit one model on ``rows`` (columns ``label`` and ``feature_names``);

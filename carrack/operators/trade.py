@@ -162,7 +162,8 @@ def submission_scope(rolled: DataFrame, month: int = 202412, n: int = 20,
 
 # Validation rules of raw customs lines, in the order they are checked.
 def trade_line_checks(trade_rows: DataFrame) -> DataFrame:
-    """One row per distinct ``line_id`` with the first failing rule."""
+    """One row per distinct ``line_id`` with all columns the roll-up reads and the
+    first failing rule."""
     partner = F.upper(F.trim("country_id"))
     product = F.trim("product_id")
     flow = F.lower(F.trim("trade_flow_name"))
@@ -170,7 +171,8 @@ def trade_line_checks(trade_rows: DataFrame) -> DataFrame:
                .when(F.col("product_id").isNull() | ~product.rlike("^[0-9]{4,8}$"), F.lit("bad_product"))
                .when(flow.isNull() | ~flow.isin("import", "imports", "export", "exports"), F.lit("bad_flow"))
                .when(F.col("trade_value").isNull(), F.lit("no_value")))
-    lines = trade_rows.select("line_id", "country_id", "product_id", "trade_flow_name", "trade_value")
+    lines = trade_rows.select("line_id", "reporter", "month_id", "country_id", "country_name",
+                              "product_id", "trade_flow_name", "trade_value")
     return (lines.distinct()
             .withColumn("reason", reason)
             .withColumn("accepted", F.col("reason").isNull()))

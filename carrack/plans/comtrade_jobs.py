@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from carrack.operators import comtrade
 from carrack.session import scratch_path, shared_dir
-from carrack.sources.sinks import read_back, write_partitioned, write_table
+from carrack.sources.sinks import read_back, saved_table, write_partitioned
 from carrack.sources.tables import Tables, spread
 
 DEFAULT_YEARS = (2021, 2022, 2025)
@@ -39,7 +39,7 @@ def merge_comtrade_files(spark: SparkSession, data_dir: str, out_dir: str, repor
     """Whole stage-three read for one reporter: probe encodings, name fields
     from each file's header, merge, and write one output per reporter, year
     and flow.  Returns the merged table read back and the files skipped for
-    lacking a ``qty`` column."""
+    lacking a ``qty`` column, which are also listed in ``skipped_files``."""
     lines = lines_of(spark, data_dir)
     merged = comtrade.merge_monthly(lines, (reporter,), years)
     parts = merged.select(
@@ -52,7 +52,8 @@ def merge_comtrade_files(spark: SparkSession, data_dir: str, out_dir: str, repor
     back = (read_back(spark, path, parts.schema)
             .where((F.col("reporter") == reporter) & F.col("year").isin(list(years)))
             .select("file_name", "line_no", *[n for n, _ in comtrade.MERGE_COLUMNS]))
-    return back, comtrade.skipped_monthly_files(lines, (reporter,), years)
+    skipped = comtrade.skipped_monthly_files(lines, (reporter,), years)
+    return back, saved_table(skipped, os.path.join(out_dir, "skipped_files"))
 
 
 def comtrade_merge(spark: SparkSession, data_dir: str, reporter: str = "USA",
@@ -65,9 +66,12 @@ def comtrade_merge(spark: SparkSession, data_dir: str, reporter: str = "USA",
 def normalized_rows(spark: SparkSession, data_dir: str, min_products: int = 200) -> DataFrame:
     """Canonical rows of both reporters.  The merged lines are saved to the
     shared folder first: the diversity count and the rows it gates both read
-    them, and parsing the files is the costly step."""
+    them, and parsing the files is the costly step.  A file without one of the
+    needed columns is an error."""
     shared_dir(spark)
-    merged = merged_lines(spark, data_dir, REPORTERS, DEFAULT_YEARS).checkpoint()
+    comtrade.check_monthly_headers(lines_of(spark, data_dir), REPORTERS, DEFAULT_YEARS)
+    merged = (merged_lines(spark, data_dir, REPORTERS, DEFAULT_YEARS)
+              .select("file_name", "line_no", *comtrade.REQUIRED_FOR_NORMALIZE).checkpoint())
     return comtrade.normalize_merged(merged, min_products)
 
 
@@ -110,13 +114,14 @@ def value_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return comtrade.value_inventory(merged_lines(spark, data_dir, REPORTERS, DEFAULT_YEARS))
 
 
-def validate_comtrade_lines(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Validate every monthly data line, write those with a reason to a
-    quarantine table and return counts per file and reason."""
-    checked = comtrade.validate_monthly_lines(lines_of(spark, data_dir))
-    write_table(checked.where(F.col("reason").isNotNull()), os.path.join(out_dir, "quarantine"))
-    return checked.groupBy("file_name", "reason").count()
+def validate_comtrade_lines(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Validate every monthly data line.  ``checked`` holds all verdicts,
+    ``quarantine`` the lines with a reason and ``reasons`` the counts per file and
+    reason.  Returns (verdicts, counts)."""
+    checked = saved_table(comtrade.validate_monthly_lines(lines_of(spark, data_dir)), os.path.join(out_dir, "checked"))
+    saved_table(checked.where(F.col("reason").isNotNull()), os.path.join(out_dir, "quarantine"))
+    return checked, saved_table(checked.groupBy("file_name", "reason").count(), os.path.join(out_dir, "reasons"))
 
 
 def comtrade_line_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return comtrade.validate_monthly_lines(lines_of(spark, data_dir))
+    return validate_comtrade_lines(spark, data_dir, scratch_path(spark, "comtrade_line_validation"))[0]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from carrack.operators import covariates as cov
 from carrack.plans import trade_jobs
 from carrack.session import scratch_path
-from carrack.sources.sinks import write_table
+from carrack.sources.sinks import saved_table, write_table
 from carrack.sources.tables import Tables
 
 
@@ -36,12 +36,13 @@ def commodity_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_external(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                    min_products: int = 200) -> DataFrame:
+                    min_products: int = 200, trade: DataFrame | None = None) -> DataFrame:
     """Whole stage two: attach last month's exchange rates and commodity
-    prices to every HS4 row.  With ``out_dir`` the rate and price tables and
+    prices to every row of ``trade``, by default the HS4 roll-up.  With ``out_dir`` the rate and price tables and
     the enriched table are written as separate outputs."""
     t = Tables(spark, data_dir)
-    trade = trade_jobs.hs4_rollup(spark, data_dir, min_products)
+    if trade is None:
+        trade = trade_jobs.hs4_rollup(spark, data_dir, min_products)
     rates = cov.fx_monthly_rates(t.fx_responses)
     codes = cov.commodity_codes(t.commodity_series)
     prices = cov.commodity_wide(cov.commodity_monthly_prices(t.commodity_obs, t.commodity_series), codes)
@@ -82,22 +83,23 @@ def reer_fanout_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return cov.reer_fanout(cov.reer_long(Tables(spark, data_dir).reer_wide))
 
 
-def enrich_indicators(spark: SparkSession, data_dir: str, min_products: int = 200) -> DataFrame:
-    trade = trade_jobs.hs4_rollup(spark, data_dir, min_products)
+def enrich_indicators(spark: SparkSession, data_dir: str, min_products: int = 200,
+                      trade: DataFrame | None = None) -> DataFrame:
+    """Same-month indicators and exchange rates on every row of ``trade``, any table
+    with ``country_id`` and ``month_id``; by default the HS4 roll-up."""
+    if trade is None:
+        trade = trade_jobs.hs4_rollup(spark, data_dir, min_products)
     rows = national_accounts(spark, data_dir)
     indicators = cov.indicators_wide(rows, cov.INDICATOR_COLUMNS)
     return cov.attach_indicators(trade, indicators, cov.reer_long(Tables(spark, data_dir).reer_wide))
 
 
 def add_indicators(spark: SparkSession, data_dir: str, out_dir: str,
-                   min_products: int = 200) -> tuple[DataFrame, DataFrame]:
-    """Whole stage four: write the enriched table next to its input and
-    report rows with any indicator value and rows with REER."""
-    enriched = enrich_indicators(spark, data_dir, min_products)
-    path = os.path.join(out_dir, "with_indicators")
-    write_table(enriched, path)
-    back = spark.read.schema(enriched.schema).parquet(path)
-    return back, cov.enrichment_coverage(back)
+                   min_products: int = 200, trade: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Whole stage four: write the enriched table and, as ``enrichment_coverage``, the
+    counts of rows with any indicator value and of rows with REER."""
+    back = saved_table(enrich_indicators(spark, data_dir, min_products, trade), os.path.join(out_dir, "with_indicators"))
+    return back, saved_table(cov.enrichment_coverage(back), os.path.join(out_dir, "enrichment_coverage"))
 
 
 def indicator_enrichment(spark: SparkSession, data_dir: str, min_products: int = 200) -> DataFrame:

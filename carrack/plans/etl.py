@@ -30,10 +30,11 @@ def run_etl(spark: SparkSession, data_dir: str, out_dir: str, min_products: int
 
     stage1 = trade_jobs.ingest_trade_extracts(spark, data_dir, os.path.join(out_dir, "stage1"), min_products)
     done.append((1, "hs4_trade", os.path.join(out_dir, "stage1", "hs4_trade"), stage1.count()))
+    rolled = stage1.drop("year")  # the later stages read the written table, not the raw extracts
 
     if external and _present(spark, data_dir, "fx_responses", "commodity_obs", "commodity_series"):
         path = os.path.join(out_dir, "stage2")
-        enriched = covariate_jobs.enrich_external(spark, data_dir, path, min_products)
+        enriched = covariate_jobs.enrich_external(spark, data_dir, path, trade=rolled)
         done.append((2, "hs4_external", os.path.join(path, "hs4_external"), enriched.count()))
 
     if comtrade and _present(spark, data_dir, "comtrade_lines"):
@@ -43,7 +44,7 @@ def run_etl(spark: SparkSession, data_dir: str, out_dir: str, min_products: int
 
     if indicators and _present(spark, data_dir, "macro_indicators", "reer_wide"):
         path = os.path.join(out_dir, "stage4")
-        with_ind, _ = covariate_jobs.add_indicators(spark, data_dir, path, min_products)
+        with_ind, _ = covariate_jobs.add_indicators(spark, data_dir, path, trade=rolled)
         done.append((4, "with_indicators", os.path.join(path, "with_indicators"), with_ind.count()))
 
     return spark.createDataFrame(done, "stage int, output string, path string, n_rows bigint")

@@ -90,8 +90,10 @@ class ForecastContext:
 
     def fit(self) -> DataFrame:
         """One Huber model per reporter, all fitted together; reporters below
-        the row minimum get none.  Returns (reporter, term, value)."""
-        fitted, terms, _ = self._fit_all()
+        the row minimum get none, and a fit that does not converge is an error.
+        Returns (reporter, term, value)."""
+        fitted, terms, diagnostics = self._fit_all()
+        md.require_converged(diagnostics)
         fits = {}
         for reporter, (theta, scale) in fitted.items():
             labels = terms.get(reporter, ft.BASE_FEATURES)

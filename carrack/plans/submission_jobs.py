@@ -11,7 +11,7 @@ from carrack.operators import submissions as sub
 from carrack.plans import comtrade_jobs
 from carrack.plans.model_jobs import forecast_next
 from carrack.session import scratch_path
-from carrack.sources.sinks import write_csv, write_table
+from carrack.sources.sinks import saved_table, write_csv
 from carrack.sources.tables import Tables
 
 
@@ -32,15 +32,16 @@ def checked_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sub.validate_lines(Tables(spark, data_dir).forecast_submissions)
 
 
-def validate_submissions(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Check every submitted line, write the per-file report and return it."""
-    report = sub.validation_report(checked_submissions(spark, data_dir))
-    write_table(report, os.path.join(out_dir, "submission_report"))
-    return report
+def validate_submissions(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Check every submitted line and write the report of lines and broken
+    rules per file.  Returns (checked lines, report)."""
+    checked = checked_submissions(spark, data_dir)
+    return checked, saved_table(sub.validation_report(checked), os.path.join(out_dir, "submission_report"))
 
 
 def submission_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return checked_submissions(spark, data_dir).select("entry_file", "line_no", "valid", "reason")
+    checked, _ = validate_submissions(spark, data_dir, scratch_path(spark, "submission_validation"))
+    return checked.select("entry_file", "line_no", "valid", "reason")
 
 
 def submission_scoring(spark: SparkSession, data_dir: str, month: int = 202510) -> DataFrame:

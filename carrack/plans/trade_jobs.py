@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from carrack.operators import trade
 from carrack.session import scratch_path
-from carrack.sources.sinks import read_back, write_partitioned, write_table
+from carrack.sources.sinks import read_back, saved_table, write_partitioned, write_table
 from carrack.sources.tables import Tables
 
 
@@ -99,22 +99,16 @@ def trade_extract_ingest(spark: SparkSession, data_dir: str, min_products: int =
                                  min_products)
 
 
-def validate_trade_extracts(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Check every raw line; write accepted lines to ``clean`` and rejected
-    ones with their reason to ``quarantine``; return counts per reason."""
-    checked = trade.trade_line_checks(Tables(spark, data_dir).trade_rows)
+def validate_trade_extracts(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Check every raw line in one pass.  Accepted lines go to ``clean`` with every
+    column the roll-up reads, rejected ones with their reason to ``quarantine``,
+    counts per reason to ``reasons``.  Returns (checked lines, counts)."""
+    checked = saved_table(trade.trade_line_checks(Tables(spark, data_dir).trade_rows), os.path.join(out_dir, "checked"))
     write_table(checked.where("accepted").drop("reason", "accepted"), os.path.join(out_dir, "clean"))
-    write_table(checked.where(~F.col("accepted")).drop("accepted"), os.path.join(out_dir, "quarantine"))
-    return checked.groupBy("reason").count()
+    write_table(checked.where("not accepted").drop("accepted"), os.path.join(out_dir, "quarantine"))
+    return checked, saved_table(checked.groupBy("reason").count(), os.path.join(out_dir, "reasons"))
 
 
 def trade_extract_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    out_dir = scratch_path(spark, "trade_extract_validation")
-    checked = trade.trade_line_checks(Tables(spark, data_dir).trade_rows)
-    validate_trade_extracts(spark, data_dir, out_dir)
-    clean_schema = checked.drop("reason", "accepted").schema
-    clean = read_back(spark, os.path.join(out_dir, "clean"), clean_schema).select(
-        "line_id", F.lit(True).alias("accepted"), F.lit(None).cast("string").alias("reason"))
-    rejected = read_back(spark, os.path.join(out_dir, "quarantine"), checked.drop("accepted").schema).select(
-        "line_id", F.lit(False).alias("accepted"), "reason")
-    return clean.unionByName(rejected)
+    checked, _ = validate_trade_extracts(spark, data_dir, scratch_path(spark, "trade_extract_validation"))
+    return checked.select("line_id", "accepted", "reason")

@@ -32,6 +32,11 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
     return path
 
 
+def saved_table(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written as a table and read back."""
+    return read_back(df.sparkSession, write_table(df, path), df.schema)
+
+
 def write_csv(df: DataFrame, path: str, quote_all: bool = False, single_file: bool = True) -> str:
     """UTF-8 CSV with a header line; every field quoted when ``quote_all``."""
     out = df.coalesce(1) if single_file else df
