@@ -5,8 +5,8 @@ junk score between 0 and 1.  Labelled documents then decide, per language, from
 rejected: cutoffs are tested from the mildest to the strictest, and one is certified only while the exact
 binomial bound says that at most ``risk`` of the good documents lie above it.  Testing in a fixed order needs no
 correction for the number of cutoffs; the confidence is divided by the number of languages (Bonferroni).
-Languages with too few labels to certify anything are tested together, as one group.  Where that is
-still too few, or a language has no labels, every text that passes the base rules stays.
+Each language is certified on its own labels only.  Where they are too few, or a language has none, every text
+that passes the base rules stays.
 """
 
 from __future__ import annotations
@@ -111,21 +111,17 @@ def certified_cutoffs(measured: DataFrame, labels: DataFrame, risk: float = RISK
     )
     labelled = {r["lang"]: r["n"] for r in counts if r["good"] == 1}
     error /= max(1, len(labelled))
-    alone = {lang for lang, n in labelled.items() if within_risk(0, n, risk, error)}
-    groups = [{lang} for lang in sorted(alone)] + [set(labelled) - alone]
     cutoffs = {}
-    for group in groups:
-        rows = {kind: [r for r in counts if r["lang"] in group and r["good"] == kind] for kind in (0, 1)}
-        total = {kind: sum(r["n"] for r in own) for kind, own in rows.items()}
+    for lang, good in sorted(labelled.items()):
+        rows = {r["good"]: r for r in counts if r["lang"] == lang}
         best = 0.0
         for k, cutoff in enumerate(CUTOFFS):
-            caught, wrong = (sum(r[f"c{k}"] for r in rows[kind]) for kind in (0, 1))
-            if not within_risk(wrong, total[1], risk, error):
+            wrong = rows[1][f"c{k}"]
+            if not within_risk(wrong, good, risk, error):
                 break
-            gain = caught / max(1, total[0]) - wrong / total[1]
+            gain = (rows[0][f"c{k}"] / rows[0]["n"] if 0 in rows else 0) - wrong / good
             if gain > best:
-                best = gain
-                cutoffs |= dict.fromkeys(group, cutoff)
+                best, cutoffs[lang] = gain, cutoff
     return cutoffs
 
 
