@@ -1,6 +1,7 @@
 """Secrets in text: candidate strings, and a random forest that drops the false positives.
 
-Candidates are long runs of key-like characters.  Each gets features of its own (length, changes
+Candidates are long runs of key-like characters, dotted ones as a whole, and shorter strings that are assigned to a
+credential's name.  Each gets features of its own (length, changes
 between kinds of characters, how much of it common word parts cover) and of its surroundings (words before
 it, the path or source it comes from).  A forest trained on labelled findings decides which are secrets.
 Everything runs as DataFrame operations on the JVM.
@@ -18,7 +19,6 @@ from pyspark.sql import functions as F
 from carrack.llm.common import saved
 from carrack.llm.expressions import match_spans
 
-CANDIDATE = r"(?:\G|(?<![A-Za-z0-9_+/=.-]))[A-Za-z0-9_+/=-]{16,}+"
 CONTEXT = 40  # characters before and after a candidate
 
 # Frequent words and word parts of English, German, French and Spanish prose.
@@ -31,6 +31,11 @@ WORD_PARTS = (
 )
 # Words that announce a credential, and places where examples rather than live keys are found.
 KEY_WORDS = "token|secret|passw|pwd|api.?key|access.?key|private.?key|credential|auth|bearer|signature"
+# What a credential's name is given: any string from 6 characters on, up to a quote, blank or separator.
+ASSIGNED = (r"(?<=[:=]\s{0,2}[\"']?)(?<=(?i:" + KEY_WORDS + r")[A-Za-z0-9_]{0,12}[\"']?\s{0,2}[:=]\s{0,2}[\"']?)"
+            r"[^\s\"'<>,;:=]{6,}+={0,2}")
+LONG = r"(?<![A-Za-z0-9_+/-])(?<![A-Za-z0-9_+/-]\.)(?!\.)[A-Za-z0-9_+/.-]{16,}(?<!\.)(?:={1,2}(?![A-Za-z0-9_+/.=-]))?"
+CANDIDATE = f"{ASSIGNED}|{LONG}"
 EXAMPLE_PLACES = "test|example|sample|fixture|mock|docs?/"
 
 FEATURES = ("length", "kinds", "changes", "distinct_share", "digit_share", "word_cover", "hex", "key_word_near",
@@ -78,10 +83,12 @@ def with_features(candidates: DataFrame) -> DataFrame:
 
 def unmistakable(candidates: DataFrame) -> DataFrame:
     """Findings that label themselves, for use where no reviewed ones exist: a mixed string assigned to
-    a credential's name is a secret, a word of letters alone, or anything in an example path, is not."""
+    a credential's name is a secret; a short word of letters alone, a longer one that is not assigned, or anything in
+    an example path, is not."""
     secret = ((F.col("key_word_near") == 1) & (F.col("assigned") == 1) & (F.col("kinds") >= 2)
-              & (F.col("example_path") == 0))
-    harmless = (F.col("digit_share") == 0) & (F.col("assigned") == 0) | (F.col("example_path") == 1)
+              & ((F.col("digit_share") > 0) | (F.col("length") >= 16)) & (F.col("example_path") == 0))
+    harmless = ((F.col("digit_share") == 0) & ((F.col("assigned") == 0) | (F.col("length") < 16))
+                | (F.col("example_path") == 1))
     return candidates.where(secret | harmless).withColumn("is_secret", secret.cast("double"))
 
 
