@@ -12,9 +12,9 @@ node are compared on their full shingle sets:
   small, by one task each, and otherwise compared with one more pivot and branched further.
 
 A pair at the similarity threshold ``t`` shares one four-token path with a chance of
-``t**4``; sixteen trees miss it with a chance of ``(1 - t**4)**16``, below 1e-5 at 0.85
-and below 3e-4 at 0.8.  Further branching selects ``1/t`` tokens a node on average, which
-keeps that chance steady however deep a large group has to be split.
+``t**4``; eighteen trees miss it with a chance of ``(1 - t**4)**18``, below 1e-5 at 0.85
+and below 3e-4 at 0.8.  Further branching selects two tokens a node.  A pair then stays together in
+more branches than it is parted in, so these bounds hold however deep a large group has to be split.
 
 Groups of documents with equal sets enter the trees as one, so exact copies never
 form pairs.  Set and document identities in the trees are 64-bit hashes.
@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from carrack.llm.common import saved
 from carrack.llm.shingles import shingle_set
 
-TREES = 16
+TREES = 18
 FIRST_TOKENS = 4  # tokens selected before members are first counted
 TOKENS = TREES * FIRST_TOKENS + 32  # the rest serves further branching
 # Size up to which a node is compared exhaustively, by one task: members, and shingles of all of them.
@@ -99,22 +99,16 @@ def _first_nodes(sets: DataFrame) -> DataFrame:
     return members.join(shared, "node")
 
 
-def _branch(members: DataFrame, tokens: DataFrame, similarity: float, depth: int) -> DataFrame:
-    """Members moved down their trees by ``STEPS`` selected tokens.
-
-    Each step selects one token per node, or two with the chance that brings the mean to 1/similarity."""
+def _branch(members: DataFrame, tokens: DataFrame, depth: int) -> DataFrame:
+    """Members moved down their trees by ``STEPS`` selected tokens, into two branches at each."""
     def child(node: Column, *salt: int) -> Column:
         position = F.pmod(F.xxhash64(node, *map(F.lit, salt)), F.lit(TOKENS)).cast("int")
         return F.xxhash64(node, F.lit(salt[-1]), _token(position))
 
-    def children(node: Column, step: int) -> Column:
-        extra = F.pmod(F.xxhash64(F.lit("second"), node), F.lit(1000)) < int(1000 * (1 / similarity - 1))
-        return F.when(extra, F.array(child(node, depth, step, 0), child(node, depth, step, 1))).otherwise(
-            F.array(child(node, depth, step, 0)))
-
     moved = members.join(tokens, "set_id")
     for step in range(STEPS):
-        moved = moved.select("set_id", "n_shingles", "tokens", F.explode(children(F.col("node"), step)).alias("node"))
+        moved = moved.select("set_id", "n_shingles", "tokens", F.explode(F.array(*[
+            child(F.col("node"), depth, step, branch) for branch in range(2)])).alias("node"))
     return moved.select("set_id", "n_shingles", "node")
 
 
@@ -252,7 +246,7 @@ def _search(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
         members = large.select("node", "set_id", "n_shingles")
         if depth:
             members = _branch(large.where("set_id != pivot.first").select("node", "set_id", "n_shingles"),
-                              sets.select("set_id", "tokens"), similarity, depth)
+                              sets.select("set_id", "tokens"), depth)
         depth += 1
 
 
