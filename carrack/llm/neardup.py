@@ -14,7 +14,8 @@ node are compared on their full shingle sets:
 A pair at the similarity threshold ``t`` shares one four-token path with a chance of
 ``t**4``; eighteen trees miss it with a chance of ``(1 - t**4)**18``, below 1e-5 at 0.85
 and below 3e-4 at 0.8.  Further branching selects two tokens a node.  A pair then stays together in
-more branches than it is parted in, so these bounds hold however deep a large group has to be split.
+more branches than it is parted in, so these bounds hold however deep a large group has to be split.  They
+include the pairs, at most one in a million, that too few equal tokens keep from a full comparison.
 
 Groups of documents with equal sets enter the trees as one, so exact copies never
 form pairs.  Set and document identities in the trees are 64-bit hashes.
@@ -23,6 +24,7 @@ form pairs.  Set and document identities in the trees are 64-bit hashes.
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -123,18 +125,25 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("a", "b").distinct())
 
 
+def fewest_equal(share: float, count: int) -> int:
+    """Equal tokens out of ``count`` that a pair of this similarity falls short of at most once in a million."""
+    chance, fewest = (1 - share) ** count, 0
+    while chance <= 1e-6:
+        fewest += 1
+        chance += math.comb(count, fewest) * share**fewest * (1 - share) ** (count - fewest)
+    return fewest
+
+
 def node_links(ids: np.ndarray, groups: np.ndarray, tokens: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that connect a node's groups: every two members of different groups are compared, until
     their groups are one.
 
-    Equal minwise tokens estimate the similarity; only pairs within 3.3 standard deviations of the threshold are
-    compared in full."""
+    Equal minwise tokens estimate the similarity; pairs with fewer than ``fewest_equal`` are not compared in full."""
     sizes = np.array([len(s) for s in sets])
     names, groups, counts = np.unique(groups, return_inverse=True, return_counts=True)
     order = np.argsort(counts[groups], kind="stable")  # the largest group last: it need not be compared with itself
     groups, tokens, sizes = groups[order], tokens[order], sizes[order]
-    share = percent / 100
-    least = (share - 3.3 * (share * (1 - share) / tokens.shape[1]) ** 0.5) * tokens.shape[1]
+    least = fewest_equal(percent / 100, tokens.shape[1])
     links = []
     for v in range(len(ids)):
         rest = np.flatnonzero(groups[v + 1 :] != groups[v]) + v + 1
