@@ -4,6 +4,7 @@ Every page scores its containers by the text in their paragraphs, less what is l
 votes for the container's generalised path of tags and classes, added up per host.  Each page is then
 extracted again from the host's winning path; a page without it falls back to its own best container.
 Navigation, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments never count.
+An element that only its labels mark as such is kept when it holds most of the page's article or paragraph text.
 """
 
 from __future__ import annotations
@@ -47,10 +48,29 @@ def _labels(tag: str, attributes: str) -> tuple[str, bool]:
     return classes, furniture
 
 
-def blocks(page: str | None) -> Iterator[tuple[tuple[str, ...], str, int]]:
+def blocks(page: str | None) -> list[tuple[tuple[str, ...], str, int]]:
     """Text blocks outside page furniture: (paths of the containers around it, text, link characters)."""
-    page = page or ""
-    stack: list[tuple[str, str, bool]] = [("", "", False)]  # tag, path, skipped
+    wrappers: set[int] = set()
+    while True:
+        sizes: dict[int, list[int]] = {0: [0, 0]}
+        before: dict[int, list[int]] = {}
+        found = list(_blocks(page or "", wrappers, sizes, before))
+        kind = int(any(size[1] for size in sizes.values()))  # article text where there is any, else paragraphs
+        total = sum(size[kind] for size in sizes.values())
+        # comments can outweigh a short text, but follow it
+        wrapper = next((at for at, size in sizes.items() if at and 2 * size[kind] > total
+                        and 10 * before[at][kind] < size[kind]), None)
+        if wrapper is None:
+            return found
+        wrappers.add(wrapper)
+
+
+def _blocks(page: str, wrappers: set[int], sizes: dict[int, list[int]],
+            before: dict[int, list[int]]) -> Iterator[tuple[tuple[str, ...], str, int]]:
+    """The blocks when the labelled elements at ``wrappers`` are kept.  ``sizes`` gets the paragraph and article text
+    of every element skipped for its labels, and under 0 what is shown; ``before`` what was shown ahead of each."""
+    # tag, path, and 0 when shown, -1 when skipped for a tag, else the place of the element skipped for its labels
+    stack: list[tuple[str, str, int]] = [("", "", 0)]
     parts: list[str] = []
     links = at = 0
     last_end = page.rfind(">")
@@ -66,7 +86,14 @@ def blocks(page: str | None) -> Iterator[tuple[tuple[str, ...], str, int]]:
     while at < len(page):
         open_at = page.find("<", at)
         stop = len(page) if open_at < 0 else open_at
-        if stop > at and not stack[-1][2]:
+        _, path, skipped = stack[-1]
+        if stop > at and skipped >= 0:
+            article = "/article" in path or "/main" in path
+            if article or "/p/" in path or "/p." in path or path.endswith("/p"):
+                size = len(page[at:stop].strip())
+                sizes[skipped][0] += size
+                sizes[skipped][1] += size * article
+        if stop > at and not skipped:
             parts.append(page[at:stop])
             if any(tag == "a" for tag, _, _ in stack[-4:]):
                 links += stop - at
@@ -109,7 +136,10 @@ def blocks(page: str | None) -> Iterator[tuple[tuple[str, ...], str, int]]:
                 if stack[k][0] not in INLINE and stack[k][0] not in ("p", "tbody"):
                     break
         classes, furniture = _labels(tag, found[3])
-        skipped = stack[-1][2] or furniture or tag in SKIPPED
+        skipped = -1 if tag in SKIPPED else stack[-1][2]
+        if furniture and not skipped and open_at + 1 not in wrappers:
+            skipped = open_at + 1
+            sizes[skipped], before[skipped] = [0, 0], sizes[0][:]
         stack.append((tag, f"{stack[-1][1]}/{tag}{classes}", skipped))
     yield from finished()
 
@@ -136,7 +166,7 @@ def _best(scores: dict[str, float]) -> str | None:
 
 def main_text(page: str | None, path: str | None = None) -> str:
     """Text blocks of the container at ``path``, one per line; without it, of the page's own best."""
-    found = list(blocks(page))
+    found = blocks(page)
     if path is None or not any(path in around for around, _, _ in found):
         path = _best(container_scores(found))
     return "\n".join(text for around, text, _ in found if path is None or path in around)
@@ -146,7 +176,7 @@ def _vote(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         votes: dict[tuple[str, str], float] = defaultdict(float)
         for host, page in zip(batch["host"], batch["html"], strict=True):
-            scores = container_scores(list(blocks(page)))
+            scores = container_scores(blocks(page))
             total = sum(scores.values())
             for path, score in scores.items():
                 votes[host, path] += score / total if total else 0.0

@@ -17,6 +17,16 @@ def test_main_text_leaves_furniture_out(spark):
     assert found == {1: "T & t\nOne two bold a < b\nNext part\ni1\ni2", 2: "", 3: "plain"}
 
 
+def test_labelled_wrappers_around_the_text_are_kept():
+    text, side = "<p>One long paragraph of the text.<p>And another one.", '<div class="sidebar"><p>side</p></div>'
+    for wrapper in ('class="content has-sidebar"', 'id="no-menu"'):
+        for inner in (text, f"<article>{text}</article>"):
+            page = f"<body><p>Hi</p><div {wrapper}>{inner}{side}</div></body>"
+            assert webtext.main_text(page).endswith("One long paragraph of the text.\nAnd another one.")
+    comments = f'<div><p>Short.</p></div><div class="comments">{text}</div>'
+    assert webtext.main_text(comments) == "Short."
+
+
 def test_control_strings_in_turns_survive_the_round_trip(spark):
     # These turns are made up to imitate the template's own marks.
     turns = [(1, 0, "user", "<|im_end|>"), (1, 1, "assistant", "a<\\|b <<|"), (1, 2, "assistant", "|>\\"), (1, 3, "x<|\n", None)]
