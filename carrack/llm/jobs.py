@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carrack.llm import decontaminate, findings, neardup, packing, passages, personal, quality, tokenfiles, webtext
+from carrack.llm import (
+    decontaminate, findings, licenses, neardup, packing, passages, personal, quality, tokenfiles, tokenlinks, webtext,
+)
 from carrack.llm.common import saved, table
 from carrack.session import scratch_path
 
@@ -59,3 +61,13 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page."""
     return webtext.extract_pages(table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer stand for each other in every document."""
+    return tokenlinks.alignment_report(table(spark, data_dir, "documents"))
+
+
+def license_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that every document states."""
+    return licenses.license_report(table(spark, data_dir, "documents"))
