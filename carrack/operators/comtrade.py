@@ -33,6 +33,16 @@ MERGE_COLUMNS = [
     ("qty", "double"), ("primaryValue", "double"),
 ]
 
+# Every column of a statistics-office file, in the order of the usual header.
+ALL_COLUMNS = [
+    ("typeCode", "string"), ("freqCode", "string"), ("refPeriodId", "string"), ("refYear", "int"),
+    ("refMonth", "int"), ("period", "int"), ("reporterCode", "string"), ("reporterISO", "string"),
+    ("reporterDesc", "string"), ("flowCode", "string"), ("flowDesc", "string"), ("partnerCode", "string"),
+    ("partnerISO", "string"), ("partnerDesc", "string"), ("classificationCode", "string"), ("cmdCode", "string"),
+    ("cmdDesc", "string"), ("aggrLevel", "string"), ("qtyUnitAbbr", "string"), ("qty", "double"),
+    ("netWgt", "double"), ("primaryValue", "double"), ("isReported", "string"),
+]
+
 COMBINED_COLUMNS = [
     ("refYear", "int"), ("period", "int"), ("flowDesc", "string"), ("partnerISO", "string"),
     ("cmdCode", "string"), ("qty", "double"), ("primaryValue", "double"),
@@ -158,6 +168,21 @@ def merge_monthly(lines: DataFrame, reporters=("USA",), years=(2021, 2022, 2025)
     return typed.where(non_negative_number(F.col("qty")))
 
 
+def merge_files(lines: DataFrame, files: DataFrame, columns=MERGE_COLUMNS) -> DataFrame:
+    """Data lines of the accepted ones of the described ``files`` by column name, keeping lines whose ``qty`` is a
+    number >= 0."""
+    parsed = parse_data_lines(lines, files.where("accepted").withColumn("names", F.col("header")))
+    return parsed.select("file_name", "line_no", *typed_columns(columns)).where(non_negative_number(F.col("qty")))
+
+
+def skipped_files(files: DataFrame) -> DataFrame:
+    """Described files that no merge accepts, with the reason."""
+    reason = (F.when(F.col("kind") == "derived", "derived output of an earlier run")
+              .when(F.col("kind") == "other", "not a monthly file by its name")
+              .otherwise("no qty column"))
+    return files.where(~F.col("accepted")).select("file_name", "kind", reason.alias("reason"))
+
+
 def skipped_monthly_files(lines: DataFrame, reporters=("USA",), years=(2021, 2022, 2025)) -> DataFrame:
     """Monthly files of the reporters and years that the merge skips because
     they have no ``qty`` column."""

@@ -3,13 +3,12 @@ covariate values, target encodings and the feature vectors of the
 correction model.
 
 Scale notes.  Spearman's coefficient needs average ranks over all pairs of a
-(reporter, column, lag) set.  Ranking raw pairs would put a whole set in one
-task, so ranks come from counts: pairs are first combined into (value,
-multiplicity) rows, values are split into ranges by a monotone log-scale
-bucket, bucket totals give each range's offset, and a window inside each
-(set, bucket) gives the position within it.  A hot value (zero, say)
-collapses into one counted row; no group holds more than one bucket's
-distinct values.
+(reporter, column, lag) set.  Equal pairs are first combined into one row with
+their number, and ranks, covariance and deviations are all weighted by it: a value
+that most rows share (zero, say) is one row per value on the other side, so no
+task holds all of its pairs.  For the ranks, values are split into ranges by a
+monotone log-scale bucket; bucket totals give each range's offset, and a window
+inside each (set, bucket) gives the position within it.
 """
 
 from __future__ import annotations
@@ -19,7 +18,9 @@ from pyspark.sql import functions as F
 
 from carrack.functions import arrays as A
 from carrack.operators import panel as pn
-from carrack.operators.joins import join_small, small_side
+from carrack.operators.joins import BROADCAST_MAX_ROWS, join_small
+from carrack.session import scratch_path
+from carrack.sources.sinks import saved_table
 
 SERIES = pn.SERIES
 BASE_FEATURES = ["month", "is_jan", "is_dec", "enc_prod", "enc_cntry", "enc_flow", "season_factor",
@@ -71,10 +72,11 @@ def lagged_pairs(rows: DataFrame, columns: list[str], lags=EXOG_LAGS) -> DataFra
             .withColumn("x", F.col("x") + 0.0).withColumn("y", F.col("y") + 0.0))
 
 
-def average_ranks(pairs: DataFrame, group: list[str], value: str) -> DataFrame:
+def average_ranks(counted: DataFrame, group: list[str], value: str) -> DataFrame:
     """(group, value, rank): average rank of each distinct value within its
-    group (tied values share the mean of their positions)."""
-    counted = pairs.groupBy(*group, value).agg(F.count(F.lit(1)).alias("c"))
+    group, where a row of ``counted`` stands for ``c`` equal ones (tied values
+    share the mean of their positions)."""
+    counted = counted.groupBy(*group, value).agg(F.sum("c").alias("c"))
     v = F.col(value)
     bucket = F.floor(F.signum(v) * F.log1p(F.abs(v)) * (RANK_BUCKETS / 64.0)).cast("long")
     counted = counted.withColumn("bucket", bucket)
@@ -93,14 +95,20 @@ def spearman_selection(pairs: DataFrame, top_k: int = TOP_K, min_pairs: int = MI
     pooled pairs; sets with fewer than ``min_pairs`` pairs or a constant side
     are skipped."""
     g = ["reporter", "column_name", "lag"]
-    rx = average_ranks(pairs, g, "x")
-    ry = average_ranks(pairs, g, "y")
-    ranked = pairs.join(rx, [*g, "x"]).join(ry, [*g, "y"])
-    stats = ranked.groupBy(*g).agg(
-        F.count(F.lit(1)).alias("n_pairs"),
-        F.covar_pop("r_x", "r_y").alias("cov"),
-        F.stddev_pop("r_x").alias("sx"), F.stddev_pop("r_y").alias("sy"))
-    rho = F.when((F.col("sx") > 0) & (F.col("sy") > 0), F.col("cov") / (F.col("sx") * F.col("sy")))
+    counted = saved_table(pairs.groupBy(*g, "x", "y").agg(F.count(F.lit(1)).alias("c")),
+                          scratch_path(pairs.sparkSession, "pair-counts"))
+    ranked = (counted.join(average_ranks(counted, g, "x"), [*g, "x"])
+              .join(average_ranks(counted, g, "y"), [*g, "y"]))
+    total = lambda value: F.sum(F.col("c") * value)
+    sums = ranked.groupBy(*g).agg(
+        F.sum("c").alias("n_pairs"), total(F.col("r_x") * F.col("r_y")).alias("xy"),
+        total(F.col("r_x") * F.col("r_x")).alias("xx"), total(F.col("r_y") * F.col("r_y")).alias("yy"),
+        ((F.min("r_x") < F.max("r_x")) & (F.min("r_y") < F.max("r_y"))).alias("both_vary"))
+    # ranks add up to n (n + 1) / 2 on either side, ties or not
+    n = F.col("n_pairs")
+    around = lambda name: F.col(name) - n * (n + 1.0) * (n + 1.0) / 4.0
+    stats = sums.where("both_vary")
+    rho = around("xy") / F.sqrt(around("xx") * around("yy"))
     scored = stats.withColumn("rho", rho).where((F.col("n_pairs") >= min_pairs) & F.col("rho").isNotNull())
     w = Window.partitionBy("reporter").orderBy(F.desc(F.round(F.abs("rho"), 12)),
                                                F.asc("column_name"), F.asc("lag"))
@@ -153,25 +161,21 @@ def exog_map(hist_with_values: DataFrame, selection: DataFrame) -> DataFrame:
     return joined.withColumn("exog", F.map_from_entries(ordered)).drop("_sel", "_exog")
 
 
-def encodings_wide(encoding: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    level = lambda name, key: (encoding.where(F.col("level") == name)
-                               .select("reporter", F.col("level_value").alias(key), F.col("mean_value")))
-    glob = encoding.where(F.col("level") == "global").select("reporter", F.col("mean_value").alias("enc_global"))
-    return (level("product", "product_id_hs4").withColumnRenamed("mean_value", "enc_prod"),
-            level("country", "country_id").withColumnRenamed("mean_value", "enc_cntry"),
-            level("flow", "trade_flow_name").withColumnRenamed("mean_value", "enc_flow"),
-            glob)
-
-
 def with_encodings(df: DataFrame, encoding: DataFrame) -> DataFrame:
-    prod, cntry, flow, glob = encodings_wide(encoding)
-    out = join_small(df, prod, ["reporter", "product_id_hs4"])
-    out = join_small(out, cntry, ["reporter", "country_id"])
-    out = join_small(out, flow, ["reporter", "trade_flow_name"])
-    out = join_small(out, glob, ["reporter"])
-    for c in ("enc_prod", "enc_cntry", "enc_flow"):
-        out = out.withColumn(c, F.coalesce(F.col(c), F.col("enc_global")))
-    return out.drop("enc_global")
+    """Mean training value of each row's product, partner and flow; an unseen key gets the reporter's global mean.
+
+    ``encoding`` is a saved table, so measuring it once decides for all four joins whether its parts are broadcast."""
+    hint = F.broadcast if encoding.count() <= BROADCAST_MAX_ROWS else lambda part: part
+    out = df
+    for level, key, name in (("product", "product_id_hs4", "enc_prod"), ("country", "country_id", "enc_cntry"),
+                             ("flow", "trade_flow_name", "enc_flow")):
+        part = encoding.where(F.col("level") == level)
+        out = out.join(hint(part.select("reporter", F.col("level_value").alias(key), F.col("mean_value").alias(name))),
+                       ["reporter", key], "left")
+    overall = encoding.where(F.col("level") == "global").select("reporter", F.col("mean_value").alias("enc_global"))
+    return (out.join(hint(overall), "reporter", "left")
+            .withColumns({name: F.coalesce(name, "enc_global") for name in ("enc_prod", "enc_cntry", "enc_flow")})
+            .drop("enc_global"))
 
 
 def base_feature_columns(df: DataFrame) -> DataFrame:

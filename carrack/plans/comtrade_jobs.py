@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from carrack.operators import comtrade
 from carrack.session import scratch_path, shared_dir
+from carrack.sources.line_files import read_lines
 from carrack.sources.sinks import read_back, saved_table, write_partitioned
 from carrack.sources.tables import Tables, spread
 
@@ -63,6 +64,23 @@ def comtrade_merge(spark: SparkSession, data_dir: str, reporter: str = "USA",
     return merged
 
 
+def ingest_folder(spark: SparkSession, folder: str, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Read a folder of statistics-office CSV files of any encoding, layout and size into one typed table.
+
+    Files are read in splits, so a large one is parsed by many tasks.  The merged table keeps every known column and is
+    written by reporter, year and flow; files that are skipped are listed with the reason in ``skipped_files``.
+    The folder stays as it is.  Returns (merged table, skipped files)."""
+    lines = read_lines(spark, folder)
+    files = saved_table(comtrade.file_headers(lines), os.path.join(out_dir, "files"))
+    parts = comtrade.merge_files(lines, files, comtrade.ALL_COLUMNS).select(
+        "*", F.substring("file_name", 1, 3).alias("reporter"), F.substring("file_name", 7, 4).cast("int").alias("year"),
+        F.substring("file_name", 5, 1).alias("flow"))
+    path = os.path.join(out_dir, "comtrade_files")
+    write_partitioned(parts, path, ["reporter", "year", "flow"])
+    skipped = saved_table(comtrade.skipped_files(files), os.path.join(out_dir, "skipped_files"))
+    return read_back(spark, path, parts.schema).drop("reporter", "year", "flow"), skipped
+
+
 def normalized_rows(spark: SparkSession, data_dir: str, min_products: int = 200) -> DataFrame:
     """Canonical rows of both reporters.  The merged lines are saved to the
     shared folder first: the diversity count and the rows it gates both read

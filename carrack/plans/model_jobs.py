@@ -24,18 +24,17 @@ S = pn.SERIES
 
 class ForecastContext:
     """Everything the correction model needs, derived once from one panel:
-    covariate candidates, the selected (column, lag) pairs, target encodings
-    and the histories with their covariate arrays."""
+    covariate candidates, the selected (column, lag) pairs, and the histories
+    with their covariate arrays and target encodings."""
 
     def __init__(self, views: SeriesViews):
         self.views = views
         self.candidates = [r.column_name for r in
                            ft.covariate_detection(views.panel).select("column_name").collect()]
-        pairs = ft.lagged_pairs(views.rows, self.candidates).checkpoint()
-        self.selection = ft.spearman_selection(pairs).checkpoint()
+        self.selection = ft.spearman_selection(ft.lagged_pairs(views.rows, self.candidates)).checkpoint()
         self.pairs = ft.selected_pairs(self.selection)
-        self.encoding = pn.target_mean_encoding(views.rows).checkpoint()
-        self.hist = views.histories(with_covariates=True).checkpoint()
+        encoding = pn.target_mean_encoding(views.rows).checkpoint()
+        self.hist = ft.with_encodings(views.histories(with_covariates=True), encoding).checkpoint()
 
     def exog_names(self) -> DataFrame:
         """(reporter, names): each reporter's exog feature names in selection
@@ -52,7 +51,6 @@ class ForecastContext:
         # later filters from being pushed into (and copying) those trees.
         st = bl.baseline(df).checkpoint()
         st = ft.base_feature_columns(st)
-        st = ft.with_encodings(st, self.encoding)
         st = ft.covariate_values(st, self.pairs)
         return ft.exog_map(st, self.selection)
 

@@ -12,10 +12,10 @@ from carrack.operators import model as md
 
 
 def test_average_ranks_share_ties(spark):
-    pairs = spark.createDataFrame([("A", "c", 1, float(x), 0.0) for x in [1, 2, 2, 3]],
-                                  "reporter string, column_name string, lag int, x double, y double")
-    ranks = ft.average_ranks(pairs, ["reporter", "column_name", "lag"], "x").orderBy("x").collect()
-    assert [r.r_x for r in ranks] == [1.0, 2.5, 4.0]
+    counted = spark.createDataFrame([("A", "c", 1, float(x), n) for x, n in [(1, 1), (2, 1), (2, 1), (3, 1), (9, 1000)]],
+                                    "reporter string, column_name string, lag int, x double, c long")
+    ranks = ft.average_ranks(counted, ["reporter", "column_name", "lag"], "x").orderBy("x").collect()
+    assert [r.r_x for r in ranks] == [1.0, 2.5, 4.0, 504.5]
 
 
 def test_spearman_matches_pandas_ranks(spark):
@@ -28,6 +28,7 @@ def test_spearman_matches_pandas_ranks(spark):
             y = np.where(rng.random(n) < 0.3, 0.0, np.round(rng.lognormal(3, 2, n), 0)) * (1 if col != "c" else -1)
             rows += [("R", col, lag, float(a), float(b)) for a, b in zip(x, y)]
     rows += [("R", "const", 1, 5.0, float(v)) for v in range(20)]          # constant side: skipped
+    rows += [("R", "zeros", 1, float(v % 7), 0.0 if v % 50 else float(v % 11)) for v in range(3000)]  # one common value
     df = spark.createDataFrame(rows, "reporter string, column_name string, lag int, x double, y double")
     got = ft.spearman_selection(df, top_k=10).toPandas()
     pdf = pd.DataFrame(rows, columns=["reporter", "column_name", "lag", "x", "y"])
