@@ -17,15 +17,20 @@ def as_col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def trimmed(c) -> Column:
+    """Text without white space around it, tabs and line ends included."""
+    return F.trim(as_col(c), F.lit(" \t\n\x0b\f\r"))
+
+
 def partner_id(c) -> Column:
-    """Partner ISO-3 code: surrounding blanks removed, upper case."""
-    return F.upper(F.trim(as_col(c)))
+    """Partner ISO-3 code: surrounding white space removed, upper case."""
+    return F.upper(trimmed(c))
 
 
 def even_product_code(c) -> Column:
     """Customs product code: trimmed; a code of odd length lost its leading
     zero when it was stored as a number, so it gets one back."""
-    code = F.trim(as_col(c))
+    code = trimmed(c)
     return F.when(F.length(code) % 2 == 1, F.concat(F.lit("0"), code)).otherwise(code)
 
 
@@ -37,14 +42,14 @@ def hs4_of_product(c) -> Column:
 def pad_hs4(c) -> Column:
     """Pad a short code with leading zeros to four characters; longer codes
     are kept whole (a bare ``lpad`` would truncate them)."""
-    code = F.trim(as_col(c))
+    code = trimmed(c)
     return F.when(F.length(code) < 4, F.lpad(code, 4, "0")).otherwise(code)
 
 
 def customs_flow(c) -> Column:
     """Map customs flow labels to ``Imports`` / ``Exports`` ignoring case and
     blanks; any other label gives null."""
-    folded = F.lower(F.trim(as_col(c)))
+    folded = F.lower(trimmed(c))
     return (F.when(folded.isin("import", "imports"), F.lit("Imports"))
              .when(folded.isin("export", "exports"), F.lit("Exports")))
 

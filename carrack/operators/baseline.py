@@ -103,6 +103,11 @@ def with_base(df: DataFrame) -> DataFrame:
     return out.withColumn("base_adj", adj)
 
 
+def backtest_base() -> F.Column:
+    """The base that backtest labels are measured from: never zero or negative, however short the history."""
+    return F.when(F.col("base") <= 0, F.greatest(F.lit(TINY), F.col("y_last"))).otherwise(F.col("base"))
+
+
 def baseline(df: DataFrame) -> DataFrame:
     """All statistics, candidates and the base for histories with ``tm``."""
     return with_base(with_candidates(with_seasonal_trend(with_history_stats(df))))

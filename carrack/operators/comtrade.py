@@ -231,11 +231,13 @@ def normalize_merged(merged: DataFrame, min_products: int = 200) -> DataFrame:
                 F.col("primaryValue").alias("trade_value"),
                 F.col("qty").alias("quantity"))
             .where(F.col("country_id").isNotNull() & F.col("product_id_hs4").isNotNull()))
-    keys = ["reporter", "trade_flow_name", "month_id", "country_id"]
+    keys = ["reporter", "trade_flow_name", "month_id", "country_id"]  # all but the last may be null
     diversity = (rows.select(*keys, "product_id_hs4").distinct()
                  .groupBy(*keys).agg(F.count(F.lit(1)).alias("nb_product")))
-    diversity = diversity.where(F.col("nb_product") > min_products)
-    return rows.join(small_side(diversity), keys, "inner").select(
+    diversity = small_side(diversity.where(F.col("nb_product") > min_products)
+                           .withColumnsRenamed({key: f"gate_{key}" for key in keys}))
+    same_group = [F.col(key).eqNullSafe(F.col(f"gate_{key}")) for key in keys]
+    return rows.join(diversity, same_group, "inner").select(
         "file_name", "line_no", "reporter", "month_id", "trade_flow_name", "country_id",
         "country_name", "product_id_hs4", "trade_value", "quantity", "nb_product")
 

@@ -3,12 +3,15 @@ covariate values, target encodings and the feature vectors of the
 correction model.
 
 Scale notes.  Spearman's coefficient needs average ranks over all pairs of a
-(reporter, column, lag) set.  Equal pairs are first combined into one row with
-their number, and ranks, covariance and deviations are all weighted by it: a value
-that most rows share (zero, say) is one row per value on the other side, so no
-task holds all of its pairs.  For the ranks, values are split into ranges by a
-monotone log-scale bucket; bucket totals give each range's offset, and a window
-inside each (set, bucket) gives the position within it.
+(reporter, column, lag) set.  Covariates such as prices are the same for all
+series of a month, so their values come in few combinations.  Rows are
+therefore not repeated for every column: targets are counted and ranked once per
+lag and combination, for all columns that have a value in the same combinations,
+and the columns are told apart afterwards, on one row per combination.  A target
+value that most rows share (zero, say) is one counted row per combination, so no
+task holds all of its pairs.  Ranks come from counts: values are split into ranges
+by a monotone log-scale bucket, bucket totals give each range's offset, and a
+window inside each (set, bucket) gives the position within it.
 """
 
 from __future__ import annotations
@@ -52,24 +55,21 @@ def covariate_detection(panel: DataFrame) -> DataFrame:
     return stacked.where(F.col("n_values") > 0)
 
 
-def lagged_pairs(rows: DataFrame, columns: list[str], lags=EXOG_LAGS) -> DataFrame:
-    """(reporter, column, lag, x, y) for every history row i > lag: x from row
-    i - lag of the same series, y from row i; only finite pairs."""
-    if not columns:
-        return rows.sparkSession.createDataFrame(
-            [], "reporter string, column_name string, lag int, x double, y double")
-    w = Window.partitionBy(*SERIES).orderBy("month_id")
-    combos = [(c, L, f"_x{i}") for i, (c, L) in enumerate((c, L) for c in columns for L in lags)]
-    lagged = rows.select("reporter", F.col("trade_value").alias("y"),
-                         *[F.lag(F.col(c).cast("double"), L).over(w).alias(name) for c, L, name in combos])
-    entries = [F.struct(F.lit(c).alias("column_name"), F.lit(L).alias("lag"), F.col(name).alias("x"))
-               for c, L, name in combos]
-    exploded = lagged.select("reporter", "y", F.explode(F.array(*entries)).alias("e"))
-    pairs = exploded.select("reporter", "e.column_name", "e.lag", "e.x", "y")
-    finite = lambda c: F.col(c).isNotNull() & ~F.isnan(c) & (F.abs(c) != float("inf"))
-    # -0.0 and 0.0 tie; normalise so they also join as one value.
-    return (pairs.where(finite("x") & finite("y"))
-            .withColumn("x", F.col("x") + 0.0).withColumn("y", F.col("y") + 0.0))
+def finite(value) -> F.Column:
+    value = F.col(value) if isinstance(value, str) else value
+    return value.isNotNull() & ~F.isnan(value) & (F.abs(value) != float("inf"))
+
+
+def covariate_combinations(rows: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The combinations of covariate values in ``rows`` (with their key ``combo``), as three tables:
+    (combo, column_name, x) for every finite value; (column_name, shared), where columns that have values in the
+    same combinations share a key; and (combo, shared), the combinations that belong to each such key."""
+    entries = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("x")) for c in columns])
+    values = (rows.select("combo", *columns).dropDuplicates(["combo"]).select("combo", F.inline(entries))
+              .where(finite("x")).withColumn("x", F.col("x") + 0.0))  # -0.0 and 0.0 tie
+    values = saved_table(values, scratch_path(rows.sparkSession, "covariate-values"))
+    shared = values.groupBy("column_name").agg(F.xxhash64(F.sort_array(F.collect_set("combo"))).alias("shared"))
+    return values, shared, values.join(shared, "column_name").select("combo", "shared").distinct()
 
 
 def average_ranks(counted: DataFrame, group: list[str], value: str) -> DataFrame:
@@ -90,20 +90,37 @@ def average_ranks(counted: DataFrame, group: list[str], value: str) -> DataFrame
                          (F.col("before_bucket") + before + (F.col("c") + 1) / 2.0).alias(f"r_{value}"))
 
 
-def spearman_selection(pairs: DataFrame, top_k: int = TOP_K, min_pairs: int = MIN_PAIRS) -> DataFrame:
-    """Top ``top_k`` (column, lag) per reporter by |Spearman rho| over the
-    pooled pairs; sets with fewer than ``min_pairs`` pairs or a constant side
-    are skipped."""
-    g = ["reporter", "column_name", "lag"]
-    counted = saved_table(pairs.groupBy(*g, "x", "y").agg(F.count(F.lit(1)).alias("c")),
-                          scratch_path(pairs.sparkSession, "pair-counts"))
-    ranked = (counted.join(average_ranks(counted, g, "x"), [*g, "x"])
-              .join(average_ranks(counted, g, "y"), [*g, "y"]))
+def spearman_selection(rows: DataFrame, columns: list[str], lags=EXOG_LAGS, top_k: int = TOP_K,
+                       min_pairs: int = MIN_PAIRS) -> DataFrame:
+    """Top ``top_k`` (column, lag) per reporter by |Spearman rho| between the target at history row i and the
+    column at row i - lag, over the finite pairs of all series; sets with fewer than ``min_pairs`` pairs or a
+    constant side are skipped."""
+    if not columns:
+        return rows.sparkSession.createDataFrame(
+            [], "reporter string, rank int, column_name string, lag int, rho double, n_pairs bigint")
+    keyed = rows.withColumn("combo", F.xxhash64(*[F.col(c).cast("double") for c in columns]))
+    values, shared, members = covariate_combinations(keyed, columns)
+
+    history = Window.partitionBy(*SERIES).orderBy("month_id")
+    entries = F.array(*[F.struct(F.lit(lag).alias("lag"), F.lag("combo", lag).over(history).alias("combo")) for lag in lags])
+    targets = keyed.select("reporter", (F.col("trade_value") + 0.0).alias("y"), entries.alias("lagged"))
+    met = targets.where(finite("y")).select("reporter", "y", F.inline("lagged")).where("combo is not null")
+    g = ["reporter", "lag", "shared"]
+    counted = saved_table(met.groupBy("reporter", "lag", "combo", "y").agg(F.count(F.lit(1)).alias("c"))
+                          .join(members, "combo"), scratch_path(rows.sparkSession, "target-counts"))
     total = lambda value: F.sum(F.col("c") * value)
-    sums = ranked.groupBy(*g).agg(
-        F.sum("c").alias("n_pairs"), total(F.col("r_x") * F.col("r_y")).alias("xy"),
-        total(F.col("r_x") * F.col("r_x")).alias("xx"), total(F.col("r_y") * F.col("r_y")).alias("yy"),
-        ((F.min("r_x") < F.max("r_x")) & (F.min("r_y") < F.max("r_y"))).alias("both_vary"))
+    by_combo = counted.join(average_ranks(counted, g, "y"), [*g, "y"]).groupBy(*g, "combo").agg(
+        F.sum("c").alias("c"), total(F.col("r_y")).alias("sum_y"), total(F.col("r_y") * F.col("r_y")).alias("yy"),
+        F.min("r_y").alias("least_y"), F.max("r_y").alias("most_y"))
+
+    g = ["reporter", "column_name", "lag"]
+    by_value = by_combo.join(shared, "shared").join(values, ["combo", "column_name"]).groupBy(*g, "x").agg(
+        F.sum("c").alias("c"), F.sum("sum_y").alias("sum_y"), F.sum("yy").alias("yy"),
+        F.min("least_y").alias("least_y"), F.max("most_y").alias("most_y"))
+    sums = by_value.join(average_ranks(by_value, g, "x"), [*g, "x"]).groupBy(*g).agg(
+        F.sum("c").alias("n_pairs"), F.sum(F.col("r_x") * F.col("sum_y")).alias("xy"),
+        total(F.col("r_x") * F.col("r_x")).alias("xx"), F.sum("yy").alias("yy"),
+        ((F.min("r_x") < F.max("r_x")) & (F.min("least_y") < F.max("most_y"))).alias("both_vary"))
     # ranks add up to n (n + 1) / 2 on either side, ties or not
     n = F.col("n_pairs")
     around = lambda name: F.col(name) - n * (n + 1.0) * (n + 1.0) / 4.0

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carrack.functions.codes import (
-    customs_flow, hs4_of_product, not_aggregate_partner, pad_hs4, partner_id,
+    customs_flow, hs4_of_product, not_aggregate_partner, pad_hs4, partner_id, trimmed,
 )
 from carrack.operators.joins import join_small
 
@@ -164,9 +164,9 @@ def submission_scope(rolled: DataFrame, month: int = 202412, n: int = 20,
 def trade_line_checks(trade_rows: DataFrame) -> DataFrame:
     """One row per distinct ``line_id`` with all columns the roll-up reads and the
     first failing rule."""
-    partner = F.upper(F.trim("country_id"))
-    product = F.trim("product_id")
-    flow = F.lower(F.trim("trade_flow_name"))
+    partner = F.upper(trimmed("country_id"))
+    product = trimmed("product_id")
+    flow = F.lower(trimmed("trade_flow_name"))
     reason = (F.when(F.col("country_id").isNull() | ~partner.rlike("^[A-Z0-9]{3}$"), F.lit("no_partner"))
                .when(F.col("product_id").isNull() | ~product.rlike("^[0-9]{4,8}$"), F.lit("bad_product"))
                .when(flow.isNull() | ~flow.isin("import", "imports", "export", "exports"), F.lit("bad_flow"))

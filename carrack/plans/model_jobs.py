@@ -31,7 +31,7 @@ class ForecastContext:
         self.views = views
         self.candidates = [r.column_name for r in
                            ft.covariate_detection(views.panel).select("column_name").collect()]
-        self.selection = ft.spearman_selection(ft.lagged_pairs(views.rows, self.candidates)).checkpoint()
+        self.selection = ft.spearman_selection(views.rows, self.candidates).checkpoint()
         self.pairs = ft.selected_pairs(self.selection)
         encoding = pn.target_mean_encoding(views.rows).checkpoint()
         self.hist = ft.with_encodings(views.histories(with_covariates=True), encoding).checkpoint()
@@ -66,14 +66,14 @@ class ForecastContext:
     def training_set(self, ks=(1, 2, 3)) -> DataFrame:
         """Rolling-origin rows of series longer than the short-series bound:
         features from the first n-k rows with the held-out row's month as
-        target; label = ln(2 + actual) - ln(2 + base_adj of the truncated
+        target; label = ln(2 + actual) - ln(2 + backtest base of the truncated
         history); rows without a label are dropped."""
         cut = bl.origins(self.hist, ks, min_rows=bl.SHORT_SERIES_MAX, aligned_arrays=tuple(self.views.codes))
-        st = self._features(cut)
-        label = F.ln(F.col("actual") + 2.0) - F.ln(F.col("base_adj") + 2.0)
+        st = self._features(cut).withColumn("base_k", bl.backtest_base())
+        label = F.ln(F.col("actual") + 2.0) - F.ln(F.col("base_k") + 2.0)
         st = st.withColumn("label", label).checkpoint()
         return (st.where(F.col("label").isNotNull() & ~F.isnan("label"))
-                .select(*S, F.col("k").cast("int").alias("k"), "label", F.col("base_adj").alias("base_k"),
+                .select(*S, F.col("k").cast("int").alias("k"), "label", "base_k",
                         *[F.col(c).cast("double").alias(c) for c in ft.BASE_FEATURES], "exog"))
 
     def _fit_all(self):

@@ -7,7 +7,6 @@ tables and returns a DataFrame; jobs that write take an output folder too.
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,14 +80,11 @@ def ingest_trade_extracts(spark: SparkSession, data_dir: str, out_dir: str,
                           min_products: int = 200) -> DataFrame:
     """Whole stage one: read the extracts with their declared schema, build
     the gated HS4 table with names, write it partitioned by reporter and
-    year (replacing the partitions it produces) and read this run's rows back.
-    Partitions that only an earlier run filled keep that run's ``run_id``."""
-    run = uuid.uuid4().hex
-    table = hs4_rollup(spark, data_dir, min_products).withColumns(
-        {"year": (F.col("month_id") / 100).cast("int"), "run_id": F.lit(run)})
+    year, and read it back.  A run replaces the whole table."""
+    table = hs4_rollup(spark, data_dir, min_products).withColumn("year", (F.col("month_id") / 100).cast("int"))
     path = os.path.join(out_dir, "hs4_trade")
-    write_partitioned(table, path, ["reporter", "year"])
-    back = read_back(spark, path, table.schema).where(F.col("run_id") == run)
+    write_partitioned(table, path, ["reporter", "year"], whole=True)
+    back = read_back(spark, path, table.schema)
     return back.select("reporter", "year", "month_id",
                        "trade_flow_name", "country_id", "country_name", "product_id_hs4",
                        "trade_value", "nb_product", "product_name_hs4")

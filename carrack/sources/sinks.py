@@ -14,13 +14,15 @@ from pyspark.sql import DataFrame
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str],
-                      fmt: str = "parquet") -> str:
+                      fmt: str = "parquet", whole: bool = False) -> str:
+    """Replace the partitions that ``df`` has rows for, or with ``whole`` the table: partitions that only an earlier
+    run filled then go too."""
     # Rows are sorted by the partition columns inside each task so a task keeps
     # one output file open at a time; no shuffle, so a hot partition value is
     # written by many tasks in parallel rather than by one.
     (df.sortWithinPartitions(*partition_by)
        .write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
+       .option("partitionOverwriteMode", "static" if whole else "dynamic")
        .partitionBy(*partition_by)
        .format(fmt)
        .save(path))

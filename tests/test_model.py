@@ -19,30 +19,32 @@ def test_average_ranks_share_ties(spark):
 
 
 def test_spearman_matches_pandas_ranks(spark):
+    """Prices that all series of a month share, one covariate of each row's own, nulls, ties and a common zero."""
     rng = np.random.default_rng(3)
+    months = [202101 + m for m in range(12)]
+    prices = {m: (float(rng.integers(1, 6)), None if m in months[:4] else float(rng.normal()), 5.0) for m in months}
     rows = []
-    for col in ["a", "b", "c"]:
-        for lag in (1, 3):
-            n = int(rng.integers(8, 60))
-            x = np.round(rng.normal(size=n), 1)           # many ties
-            y = np.where(rng.random(n) < 0.3, 0.0, np.round(rng.lognormal(3, 2, n), 0)) * (1 if col != "c" else -1)
-            rows += [("R", col, lag, float(a), float(b)) for a, b in zip(x, y)]
-    rows += [("R", "const", 1, 5.0, float(v)) for v in range(20)]          # constant side: skipped
-    rows += [("R", "zeros", 1, float(v % 7), 0.0 if v % 50 else float(v % 11)) for v in range(3000)]  # one common value
-    df = spark.createDataFrame(rows, "reporter string, column_name string, lag int, x double, y double")
-    got = ft.spearman_selection(df, top_k=10).toPandas()
-    pdf = pd.DataFrame(rows, columns=["reporter", "column_name", "lag", "x", "y"])
+    for series in range(60):
+        for m in sorted(rng.choice(months, int(rng.integers(1, 13)), replace=False)):
+            y = [None, float("nan"), 0.0, -0.0, 0.0, float(rng.integers(1, 9))][rng.integers(0, 6)]
+            own = [None, float("inf"), float(rng.integers(0, 4)), 1.5][rng.integers(0, 4)]
+            rows.append(("AB"[series % 2], f"p{series}", "c", "f", int(m), y, *prices[m], own))
+    names = ["month_price", "late_price", "const", "own"]
+    df = spark.createDataFrame(rows, "reporter string, product_id_hs4 string, country_id string, trade_flow_name string, "
+                               "month_id int, trade_value double, " + ", ".join(f"{n} double" for n in names))
+    pdf = pd.DataFrame(rows, columns=df.columns).sort_values("month_id")
     exp = []
-    for (col, lag), g in pdf.groupby(["column_name", "lag"]):
-        if len(g) < 10 or g["x"].nunique() < 2 or g["y"].nunique() < 2:
-            continue
-        rho = np.corrcoef(g["x"].rank(), g["y"].rank())[0, 1]
-        exp.append((round(abs(rho), 12), col, lag, rho, len(g)))
-    exp.sort(key=lambda t: (-t[0], t[1], t[2]))
-    assert len(got) == len(exp)
-    for (_, col, lag, rho, n), row in zip(exp, got.sort_values("rank").itertuples()):
-        assert (row.column_name, row.lag, row.n_pairs) == (col, lag, n)
-        assert row.rho == pytest.approx(rho, abs=1e-9)
+    for lag in ft.EXOG_LAGS:
+        for name in names:
+            x = pdf.groupby("product_id_hs4")[name].shift(lag)
+            for reporter, g in pdf.assign(x=x).replace([np.inf], np.nan).dropna(subset=["x", "trade_value"]).groupby("reporter"):
+                if len(g) >= 10 and g["x"].nunique() > 1 and g["trade_value"].nunique() > 1:
+                    rho = np.corrcoef(g["x"].rank(), g["trade_value"].rank())[0, 1]
+                    exp.append((reporter, -round(abs(rho), 12), name, lag, rho, len(g)))
+    exp.sort()
+    got = ft.spearman_selection(df, names, top_k=20).orderBy("reporter", "rank").collect()
+    assert len(exp) == 16 and [(r.reporter, r.column_name, r.lag, r.n_pairs) for r in got] == [(e[0], e[2], e[3], e[5]) for e in exp]
+    assert [r.rho for r in got] == pytest.approx([e[4] for e in exp], abs=1e-9)
 
 
 def _objective_gradient(X, y, w, b, s, eps=md.HUBER_EPSILON, alpha=md.HUBER_ALPHA):
