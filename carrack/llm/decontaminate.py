@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from carrack.llm.common import saved
+
 WINDOW = 10
 # Benchmark text held by one automaton.  A larger benchmark is scanned for in several
 # blocks, one automaton each, so memory stays bounded and no item is left out.
@@ -126,3 +128,13 @@ def decontamination_report(docs: DataFrame, benchmark: DataFrame, window: int =
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
+    """The rows of ``docs`` whose text repeats no benchmark window.
+
+    Only the text decides, so a doc_id may be null or repeat.  Null and empty texts stay."""
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("text_key"))
+    report = decontamination_report(rows.select(F.col("text_key").alias("doc_id"), "row.text"), benchmark, window)
+    found = saved(report.where("contaminated").select(F.col("doc_id").alias("text_key")).distinct(), "contaminated")
+    return rows.join(found, "text_key", "left_anti").select("row.*")

@@ -53,7 +53,8 @@ def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
         s["start"].alias("start"), s["end"].alias("end"), s["match"].alias("candidate"),
         F.substring(text, F.greatest(s["start"] - CONTEXT, F.lit(0)) + 1, F.least(s["start"], F.lit(CONTEXT))).alias("before"),
         F.substring(text, s["end"] + 1, F.lit(CONTEXT)).alias("after")))
-    return docs.select("doc_id", place.alias("path"), F.explode(around).alias("found")).select("doc_id", "path", "found.*")
+    return docs.select("doc_id", F.xxhash64("text").alias("text_key"), place.alias("path"), F.explode(around).alias("found")).select(
+        "doc_id", "text_key", "path", "found.*")
 
 
 def _features() -> dict[str, Column]:
@@ -110,7 +111,7 @@ def train_forest(labelled: DataFrame) -> PipelineModel | None:
 
 
 def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, path: str = "source") -> DataFrame:
-    """One row per candidate: doc_id, start, end, candidate, probability, is_secret.
+    """One row per candidate: doc_id, text_key (xxhash64 of its text), start, end, candidate, probability, is_secret.
 
     ``labelled`` holds reviewed findings (path, candidate, before, after, is_secret); by default the unmistakable
     candidates of ``docs`` stand in for them.  Without examples of both kinds, a candidate
@@ -122,19 +123,31 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None, path: str =
         scored = found.withColumn("chance", F.col("key_word_near") * F.col("assigned"))
     else:
         scored = model.transform(found).withColumn("chance", vector_to_array("probability")[1])
-    return scored.select("doc_id", "start", "end", "candidate", F.col("chance").alias("probability"),
+    return scored.select("doc_id", "text_key", "start", "end", "candidate", F.col("chance").alias("probability"),
                          (F.col("chance") >= 0.5).alias("is_secret"))
 
 
 def redact_secrets(docs: DataFrame, secrets: DataFrame, mark: str = "[secret]") -> DataFrame:
-    """``docs`` with every secret string replaced in the texts of the documents it was found in, and
-    n_chars, where present, brought up to date."""
-    per_doc = secrets.where("is_secret").groupBy(F.col("doc_id").alias("secret_doc")).agg(
-        F.sort_array(F.collect_set("candidate"), asc=False).alias("secrets"))
-    cleaned = F.aggregate("secrets", F.col("text"), lambda text, s: F.replace(text, s, F.lit(mark)))
-    joined = docs.join(per_doc, docs["doc_id"].eqNullSafe(per_doc["secret_doc"]), "left").withColumn(
-        "text", F.when(F.col("secrets").isNotNull(), cleaned).otherwise(F.col("text")))
+    """``docs`` with every secret cut out of its text by position, and n_chars, where present, brought up to date.
+
+    Overlapping secrets are cut as one.  A doc_id may be null or repeat: secrets belong to a doc_id and text."""
+    spans = secrets.where("is_secret").groupBy(F.col("doc_id").alias("secret_doc"), "text_key").agg(
+        F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    text = F.col("row.text")
+
+    def cut(done: Column, span: Column) -> Column:
+        apart = span["start"] >= done["upto"]
+        before = F.substring(text, done["upto"] + 1, span["start"] - done["upto"])
+        return F.struct(F.when(apart, F.concat(done["text"], before, F.lit(mark))).otherwise(done["text"]).alias("text"),
+                        F.greatest(span["end"], done["upto"]).alias("upto"))
+
+    cleaned = F.aggregate("spans", F.struct(F.lit("").alias("text"), F.lit(0).alias("upto")), cut,
+                          lambda done: F.concat(done["text"], F.substring(text, done["upto"] + 1, F.length(text))))
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("own_key"))
+    joined = rows.join(spans, F.col("row.doc_id").eqNullSafe(F.col("secret_doc")) & (F.col("own_key") == F.col("text_key")), "left")
+    clean = joined.select("row", F.when(F.col("spans").isNotNull(), cleaned).otherwise(text).alias("clean"), "spans")
+    changed = {"text": F.col("clean")}
     if "n_chars" in docs.columns:
-        joined = joined.withColumn("n_chars", F.when(
-            F.col("secrets").isNotNull(), F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
-    return joined.select(*docs.columns)
+        size = F.length("clean").cast(docs.schema["n_chars"].dataType)
+        changed["n_chars"] = F.when(F.col("spans").isNotNull(), size).otherwise(F.col("row.n_chars"))
+    return clean.select(*[changed.get(name, F.col("row")[name]).alias(name) for name in docs.columns])

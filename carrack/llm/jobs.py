@@ -24,7 +24,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate secrets in all documents with the forest's verdict."""
-    return findings.find_secrets(table(spark, data_dir, "documents"))
+    return findings.find_secrets(table(spark, data_dir, "documents")).drop("text_key")
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

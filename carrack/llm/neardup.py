@@ -29,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carrack.llm.common import saved
@@ -292,3 +292,26 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) ->
     return labelled.join(names, "label", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
         F.col("doc_id").eqNullSafe(F.coalesce("component_id", "doc_id")).alias("kept"), "text_key")
+
+
+def drop_near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFrame:
+    """The rows of ``docs`` (doc_id, text, any others), one of each group of near-duplicates.
+
+    Of a group the smallest doc_id stays, null last.  Rows count by doc_id and text together, so a doc_id may be null or
+    repeat; of rows that agree in both, one stays.  Rows without words are not near anything, but their repetitions go
+    too.  Survivors are chosen on 64-bit row keys alone; the texts move once at most.
+    """
+    missing = F.lit("\x00")
+    key = F.xxhash64(F.coalesce(F.col("row.doc_id").cast("string"), missing), F.coalesce(F.col("row.text").cast("string"), missing))
+    keyed = docs.select(F.struct("*").alias("row")).withColumn("key", key)
+    ids = keyed.groupBy("key").agg(F.first("row.doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    ids = saved(ids, "row-keys")
+    groups = near_duplicates(keyed.select(F.col("key").alias("doc_id"), "row.text"), width, similarity).select(
+        F.col("doc_id").alias("key"), "component_id").distinct()
+    groups = saved(groups.join(ids, "key"), "row-groups")
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key"))["key"].alias("key"))
+    left = keyed.join(groups.join(first, "key", "left_anti").select("key"), "key", "left_anti")
+    if not ids.where("copies > 1").isEmpty():
+        order = Window.partitionBy("key").orderBy("key")
+        left = left.withColumn("copy", F.row_number().over(order)).where("copy = 1")
+    return left.select("row.*")

@@ -16,6 +16,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carrack.llm.common import saved
 from carrack.llm.expressions import let
 
 SPACE = "[\\x20\\x09-\\x0D]+"
@@ -131,3 +132,11 @@ def kept(cutoffs: dict[str, float]) -> Column:
     for name, cutoff in sorted(cutoffs.items()):
         junk = junk | ((lang == name) & (F.col("quality.junk_score") >= cutoff))
     return ~(F.col("quality.base_failed") | junk)
+
+
+def drop_junk(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` (doc_id, text, lang, any others) that pass the rules, with cutoffs certified on ``labels``.
+
+    Rows are judged one by one, so a doc_id may be null or repeat.  Null and empty texts fail the base rules."""
+    measured = saved(measure(docs.select(F.struct("*").alias("row"), "doc_id", "text", "lang")).drop("text"), "measured")
+    return measured.where(kept(certified_cutoffs(measured, labels))).select("row.*")
