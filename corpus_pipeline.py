@@ -1,15 +1,15 @@
 """From raw documents to packed training sequences.
 
 Quality rules, near-duplicate removal, benchmark decontamination, secret redaction and packing run one after
-the other.  Each stage reads what its predecessor wrote and, but for the last, returns the same columns.
+the other.  Each stage reads what its predecessor wrote and, but for the last, returns the columns it was given.
+Document ids may be null or repeat, and tables may be empty.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from carrack.llm import decontaminate, findings, neardup, packing, quality
 from carrack.llm.common import saved, table
@@ -17,27 +17,17 @@ from carrack.llm.common import saved, table
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules, with cutoffs certified on the labelled ones."""
-    measured = saved(quality.measure(docs), "measured")
-    return measured.where(quality.kept(quality.certified_cutoffs(measured, table(spark, data_dir, "labels")))).select(docs.columns)
+    return quality.drop_junk(docs, table(spark, data_dir, "labels"))
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near-duplicates: five-word shingles, similarity 0.8."""
-    dropped = neardup.near_duplicates(docs).where("not kept").select(
-        F.col("doc_id").alias("dropped"), "text_key").distinct()
-    same_row = docs["doc_id"].eqNullSafe(dropped["dropped"]) & (F.xxhash64(docs["text"]) == dropped["text_key"])
-    left = docs.join(dropped, same_row, "left_anti")
-    repeated = left.groupBy("doc_id", F.xxhash64("text").alias("same")).count().where("count > 1 and doc_id is not null")
-    twice = left.join(repeated.select("doc_id").distinct(), "doc_id", "left_semi")
-    once = left.join(repeated.select("doc_id").distinct(), "doc_id", "left_anti")
-    first = twice.withColumn("copy", F.row_number().over(Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id")))
-    return once.select(docs.columns).union(first.where("copy = 1").select(docs.columns))
+    return neardup.drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that repeat no benchmark window."""
-    report = decontaminate.decontamination_report(docs, table(spark, data_dir, "benchmark"))
-    return docs.join(report.where("contaminated").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return decontaminate.drop_contaminated(docs, table(spark, data_dir, "benchmark"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
