@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carrack.functions.codes import add_months_id, month_id_of_date, month_index, partner_id
+from carrack.functions.codes import add_months_id, month_id_of_date, month_index, month_start, partner_id
 from carrack.operators.joins import join_small, small_side
 
 # Commodity series of the catalogue, in the order their columns appear in
@@ -153,6 +153,35 @@ def commodity_monthly_prices(obs: DataFrame, catalogue: DataFrame,
                     add_months_id("month_id_obs", 1).alias("month_id_join"), "value"))
 
 
+def latest_figures(obs: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """(series_code, obs_date, value) of catalogued series: the latest vintage of each date, where it is a number."""
+    catalogued = obs.join(small_side(catalogue.select("series_code").distinct()), "series_code", "left_semi")
+    return (catalogued.groupBy("series_code", "obs_date").agg(F.max_by("value", "realtime_start").alias("value"))
+            .withColumn("value", F.col("value").try_cast("double")).where("value is not null and not isnan(value)"))
+
+
+def figures_as_known(figures: DataFrame, origins: list[int]) -> DataFrame:
+    """What was known before the first day of each origin month, from figures (series_code, obs_date, value,
+    published_on) of which later ones revise earlier ones.
+
+    One row per series, origin and calendar month with a known figure: the month's latest date with one, and the figure
+    published last for it.  Publications and origins are put in one order per series and month, and each origin takes
+    the running maximum of what lies before it.  The groups are bounded by the calendar.
+    """
+    month = ["series_code", "month_id_obs"]
+    figure = F.struct("obs_date", "published_on", "value")
+    published = figures.select("series_code", month_id_of_date("obs_date").alias("month_id_obs"),
+                               F.col("published_on").alias("day"), F.lit(1).alias("order"),
+                               F.lit(None).cast("int").alias("origin"), figure.alias("figure"))
+    starts = F.array(*[F.struct(F.lit(o).alias("origin"), month_start(F.lit(o)).alias("day")) for o in origins])
+    asked = published.select(*month).distinct().select(*month, F.inline(starts)).select(
+        *month, "day", F.lit(0).alias("order"), "origin", F.lit(None).cast(published.schema["figure"].dataType).alias("figure"))
+    before = Window.partitionBy(*month).orderBy("day", "order").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    known = published.union(asked).withColumn("figure", F.max("figure").over(before))
+    return known.where("origin is not null and figure is not null").select(
+        "series_code", "origin", "month_id_obs", "figure.obs_date", "figure.value", "figure.published_on")
+
+
 def commodity_wide(monthly: DataFrame, codes: list[str]) -> DataFrame:
     """One row per join month, one column per catalogue code."""
     return (monthly.groupBy("month_id_join")
