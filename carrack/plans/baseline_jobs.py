@@ -18,7 +18,7 @@ from carrack.operators import baseline as bl
 from carrack.operators import panel as pn
 from carrack.plans.panel_jobs import SeriesViews, series_views
 from carrack.session import scratch_path
-from carrack.sources.sinks import read_back, write_partitioned
+from carrack.sources.sinks import read_back, saved_table, write_partitioned
 
 S = pn.SERIES
 
@@ -86,11 +86,11 @@ def baseline_forecast_table(views: SeriesViews) -> DataFrame:
 
 
 def write_forecasts(spark: SparkSession, forecasts: DataFrame, out_dir: str, name: str) -> DataFrame:
-    """Write forecasts partitioned by month and return this run's rows; months of
-    earlier runs stay in the folder."""
+    """Write forecasts partitioned by month and sorted by product, partner and flow, and return this run's rows;
+    months of earlier runs stay in the folder."""
     path, run = os.path.join(out_dir, name), uuid.uuid4().hex
-    stamped = forecasts.withColumn("run_id", F.lit(run))
-    write_partitioned(stamped, path, ["month_id"])
+    stamped = saved_table(forecasts.withColumn("run_id", F.lit(run)), scratch_path(spark, "forecast-rows"))
+    write_partitioned(stamped, path, ["month_id"], order=("product_id_hs4", "country_id", "trade_flow_name"))
     return read_back(spark, path, stamped.schema).where(F.col("run_id") == run).select(*forecasts.columns)
 
 

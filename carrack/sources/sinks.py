@@ -14,13 +14,18 @@ from pyspark.sql import DataFrame
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str],
-                      fmt: str = "parquet", whole: bool = False) -> str:
+                      fmt: str = "parquet", whole: bool = False, order: tuple[str, ...] = ()) -> str:
     """Replace the partitions that ``df`` has rows for, or with ``whole`` the table: partitions that only an earlier
-    run filled then go too."""
+    run filled then go too.
+
+    With ``order`` every partition's files, read by name, are sorted by these columns, and readers skip files by
+    them.  Finding the ranges reads ``df`` a second time, so it should be a saved table then."""
+    if order:
+        df = df.repartitionByRange(*partition_by, *order)
     # Rows are sorted by the partition columns inside each task so a task keeps
     # one output file open at a time; no shuffle, so a hot partition value is
     # written by many tasks in parallel rather than by one.
-    (df.sortWithinPartitions(*partition_by)
+    (df.sortWithinPartitions(*partition_by, *order)
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "static" if whole else "dynamic")
        .partitionBy(*partition_by)

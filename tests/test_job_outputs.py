@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from carrack.operators import comtrade, model
-from carrack.plans import comtrade_jobs, covariate_jobs, submission_jobs, trade_jobs
+from carrack.plans import baseline_jobs, comtrade_jobs, covariate_jobs, submission_jobs, trade_jobs
 
 
 def test_clean_customs_lines_can_feed_the_rollup(spark, data_root, tmp_path):
@@ -55,3 +57,17 @@ def test_unconverged_fits_are_an_error():
     model.require_converged({"USA": {"status": "converged"}, "FRA": {"status": "too_few_rows"}})
     with pytest.raises(ValueError, match="CHN .iteration_limit."):
         model.require_converged({"USA": {"status": "converged"}, "CHN": {"status": "iteration_limit"}})
+
+
+def test_forecast_files_in_name_order_are_sorted(spark, tmp_path):
+    keys = [(m, f"{p:04d}", c, f) for m in (202511, 202512) for p in range(150) for c in ("CAN", "DEU") for f in ("Export", "Import")]
+    rows = random.Random(1).sample(keys, len(keys))
+    table = spark.createDataFrame(rows, "month_id int, product_id_hs4 string, country_id string, trade_flow_name string").repartition(5)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    back = baseline_jobs.write_forecasts(spark, table, str(tmp_path), "forecasts")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert sorted(tuple(r) for r in back.collect()) == keys
+    files = sorted((tmp_path / "forecasts").glob("month_id=*/*.parquet"))
+    found = [(int(f.parent.name[9:]), *r) for f in files for r in
+             spark.read.parquet(str(f)).select("product_id_hs4", "country_id", "trade_flow_name").collect()]
+    assert len(files) > 2 and found == keys
