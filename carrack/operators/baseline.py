@@ -14,13 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carrack.functions import arrays as A
+from carrack.operators.settings import DEFAULTS, ForecastSettings
 
-RARE_SHARE = 0.30          # positive share below which a series is sparse
-SHORT_SERIES_MAX = 6       # histories this long or shorter skip the correction
-EPS_BASE = 1.0             # offset of the log-ratio scale
-FLOOR_FRACTION = 0.2       # sparse floor as a fraction of the recent level
-GROWTH_CAP = 3.0           # sparse cap as a multiple of the last value
-BLEND_WEIGHT = 0.6         # weight of the corrected forecast in the blend
 TINY = 1e-8
 
 CANDIDATES = ["last", "seas12", "ma3", "ma6", "drift_last", "seasonal_st", "same_month_med3"]
@@ -57,7 +52,7 @@ def with_history_stats(df: DataFrame) -> DataFrame:
         A.slope(A.log2p_floor0(A.tail("values", 6))).alias("slope_log6"),
         A.median(A.tail(A.values_in_month(A.zip_months("months", "values"), F.col("tm")), 3))
          .alias("same_month_med3"))
-    return out.withColumn("is_rare", F.col("share_positive") < RARE_SHARE)
+    return out.withColumn("is_rare", F.col("share_positive") < DEFAULTS.sparse_share)
 
 
 def with_seasonal_trend(df: DataFrame) -> DataFrame:
@@ -93,14 +88,15 @@ def with_candidates(df: DataFrame) -> DataFrame:
 
 
 def with_base(df: DataFrame) -> DataFrame:
-    """``base``: median of the available candidates (0 when none);
-    ``base_adj``: for long series a non-positive base becomes the last value,
-    floored at 1e-8."""
+    """``base``: median of the available candidates (0 when none), and
+    ``base_adj`` (see ``adjusted_base``)."""
     base = F.coalesce(A.median(F.array(*[F.col(c) for c in CANDIDATES])), F.lit(0.0))
-    out = df.withColumn("base", base)
-    adj = F.when((F.col("n") > SHORT_SERIES_MAX) & (F.col("base") <= 0),
-                 F.greatest(F.lit(TINY), F.col("y_last"))).otherwise(F.col("base"))
-    return out.withColumn("base_adj", adj)
+    return df.withColumn("base", base).withColumn("base_adj", adjusted_base())
+
+
+def adjusted_base(settings: ForecastSettings = DEFAULTS) -> F.Column:
+    """For long series a non-positive base becomes the last value, floored at 1e-8."""
+    return F.when(F.col("n") > settings.short_series, backtest_base()).otherwise(F.col("base"))
 
 
 def backtest_base() -> F.Column:
@@ -113,22 +109,28 @@ def baseline(df: DataFrame) -> DataFrame:
     return with_base(with_candidates(with_seasonal_trend(with_history_stats(df))))
 
 
-def guarded_blend(df: DataFrame, delta: F.Column | None = None) -> F.Column:
+def log_scale(value, settings: ForecastSettings = DEFAULTS) -> F.Column:
+    """The scale on which forecasts are corrected."""
+    return F.ln(value + settings.eps_base + 1.0)
+
+
+def guarded_blend(delta: F.Column | None = None, settings: ForecastSettings = DEFAULTS) -> F.Column:
     """Final forecast: short series take ``max(0, base)``; long ones correct
-    ``base_adj`` by ``delta`` on the log scale, apply the sparse-series floor
+    the adjusted base by ``delta`` on the log scale, apply the sparse-series floor
     then cap, and blend with the base."""
-    b = F.col("base_adj")
+    b = adjusted_base(settings)
     if delta is None:
-        y_corr = b + EPS_BASE
+        y_corr = b + settings.eps_base
     else:
-        y_corr = F.exp(F.ln(b + EPS_BASE + 1.0) + F.coalesce(delta, F.lit(0.0))) - 1.0
-    floor = F.greatest(F.lit(TINY), FLOOR_FRACTION * F.col("level_median"))
+        y_corr = F.exp(log_scale(b, settings) + F.coalesce(delta, F.lit(0.0))) - 1.0
+    floor = F.greatest(F.lit(TINY), settings.sparse_floor * F.col("level_median"))
     floored = F.greatest(y_corr, floor)
-    capped = F.when(F.col("y_last").isNotNull(), F.least(floored, GROWTH_CAP * F.col("y_last"))).otherwise(floored)
-    guarded = F.when(F.col("is_rare"), capped).otherwise(y_corr)
-    long_pred = F.greatest(F.lit(0.0), BLEND_WEIGHT * guarded + (1.0 - BLEND_WEIGHT) * b)
+    capped = F.when(F.col("y_last").isNotNull(),
+                    F.least(floored, settings.sparse_cap * F.col("y_last"))).otherwise(floored)
+    guarded = F.when(F.col("share_positive") < settings.sparse_share, capped).otherwise(y_corr)
+    long_pred = F.greatest(F.lit(0.0), settings.blend_weight * guarded + (1.0 - settings.blend_weight) * b)
     short_pred = F.greatest(F.lit(0.0), F.col("base"))
-    return F.when(F.col("n") <= SHORT_SERIES_MAX, short_pred).otherwise(long_pred)
+    return F.when(F.col("n") <= settings.short_series, short_pred).otherwise(long_pred)
 
 
 def origins(histories: DataFrame, ks=(1, 2, 3), min_rows: int = 0,

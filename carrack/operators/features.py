@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from carrack.functions import arrays as A
 from carrack.operators import panel as pn
 from carrack.operators.joins import BROADCAST_MAX_ROWS, join_small
+from carrack.operators.settings import DEFAULTS
 from carrack.session import scratch_path
 from carrack.sources.sinks import saved_table
 
@@ -29,8 +30,6 @@ SERIES = pn.SERIES
 BASE_FEATURES = ["month", "is_jan", "is_dec", "enc_prod", "enc_cntry", "enc_flow", "season_factor",
                  "lag_1", "lag_2", "lag_3", "lag_6", "lag_12"]
 TARGET_LAGS = (1, 2, 3, 6, 12)
-EXOG_LAGS = (1, 3, 6)
-TOP_K = 8
 MIN_PAIRS = 10
 RANK_BUCKETS = 1024
 
@@ -90,7 +89,7 @@ def average_ranks(counted: DataFrame, group: list[str], value: str) -> DataFrame
                          (F.col("before_bucket") + before + (F.col("c") + 1) / 2.0).alias(f"r_{value}"))
 
 
-def spearman_selection(rows: DataFrame, columns: list[str], lags=EXOG_LAGS, top_k: int = TOP_K,
+def spearman_selection(rows: DataFrame, columns: list[str], lags=DEFAULTS.covariate_lags, top_k: int = DEFAULTS.top_k,
                        min_pairs: int = MIN_PAIRS) -> DataFrame:
     """Top ``top_k`` (column, lag) per reporter by |Spearman rho| between the target at history row i and the
     column at row i - lag, over the finite pairs of all series; sets with fewer than ``min_pairs`` pairs or a
@@ -161,19 +160,23 @@ def selected_pairs(selection: DataFrame) -> list[tuple[str, int]]:
     return sorted((r.column_name, int(r.lag)) for r in rows)
 
 
-def exog_map(hist_with_values: DataFrame, selection: DataFrame) -> DataFrame:
+def exog_map(hist_with_values: DataFrame, selection: DataFrame, zero_repeated: bool = False) -> DataFrame:
     """Attach ``exog``: the reporter's selected features in selection-rank
-    order, as a name -> value map."""
+    order, as a name -> value map.  With ``zero_repeated`` the features of a column
+    selected at several lags are 0."""
+    lags = F.count(F.lit(1)).over(Window.partitionBy("reporter", "column_name"))
     sel = selection.select("reporter", "rank",
                            F.concat(F.lit("exog_lag_"), "column_name", F.lit("_L"),
-                                    F.col("lag").cast("string")).alias("feature_name"))
+                                    F.col("lag").cast("string")).alias("feature_name"),
+                           ((lags > 1) & F.lit(zero_repeated)).alias("zero"))
     per_reporter = sel.groupBy("reporter").agg(
-        F.array_sort(F.collect_list(F.struct("rank", "feature_name"))).alias("_sel"))
+        F.array_sort(F.collect_list(F.struct("rank", "feature_name", "zero"))).alias("_sel"))
     joined = join_small(hist_with_values, per_reporter, "reporter", "left")
     lookup = F.map_from_entries(F.col("_exog"))
-    ordered = F.transform(F.coalesce(F.col("_sel"), F.array().cast("array<struct<rank:int,feature_name:string>>")),
+    ordered = F.transform(F.coalesce(F.col("_sel"), F.array().cast("array<struct<rank:int,feature_name:string,zero:boolean>>")),
                           lambda e: F.struct(e["feature_name"].alias("key"),
-                                             F.coalesce(F.element_at(lookup, e["feature_name"]), F.lit(0.0))
+                                             F.when(e["zero"], 0.0).otherwise(
+                                                 F.coalesce(F.element_at(lookup, e["feature_name"]), F.lit(0.0)))
                                              .alias("value")))
     return joined.withColumn("exog", F.map_from_entries(ordered)).drop("_sel", "_exog")
 
@@ -195,9 +198,15 @@ def with_encodings(df: DataFrame, encoding: DataFrame) -> DataFrame:
             .drop("enc_global"))
 
 
-def base_feature_columns(df: DataFrame) -> DataFrame:
-    """Calendar, seasonal and lag features from ``values``, ``factors``,
-    ``n`` and the target calendar month ``tm``; a missing lag is 0."""
+def target_lags() -> F.Column:
+    """The last values of a history at the lags that serve as features; a missing one is 0."""
+    return F.struct(*[F.coalesce(F.when(F.col("n") >= L, A.from_end("values", L)), F.lit(0.0)).alias(f"lag_{L}")
+                      for L in TARGET_LAGS])
+
+
+def base_feature_columns(df: DataFrame, lags: F.Column) -> DataFrame:
+    """Calendar and seasonal features from ``factors`` and the target calendar month ``tm``, and the target's
+    ``lags`` (see ``target_lags``)."""
     tm = F.col("tm")
     return df.select(
         "*",
@@ -205,5 +214,4 @@ def base_feature_columns(df: DataFrame) -> DataFrame:
         F.when(tm == 1, 1.0).otherwise(0.0).alias("is_jan"),
         F.when(tm == 12, 1.0).otherwise(0.0).alias("is_dec"),
         F.element_at(F.col("factors"), tm).alias("season_factor"),
-        *[F.coalesce(F.when(F.col("n") >= L, A.from_end("values", L)), F.lit(0.0)).alias(f"lag_{L}")
-          for L in TARGET_LAGS])
+        *[lags[f"lag_{L}"].alias(f"lag_{L}") for L in TARGET_LAGS])

@@ -164,7 +164,8 @@ def _newton_system(total: np.ndarray, theta: np.ndarray):
     H[k, k] = total[off + k * k + k]
     mass, n = total[off + k * k + k + 1:-1], total[-1]
     mass = mass + np.append(np.abs(2 * ridge * theta), 0.0)
-    noise = max(1e-12, 10 * np.sqrt(n) * np.finfo(float).eps) * mass
+    # A feature that is always 0 has no gradient and no terms; the least float keeps its ratio 0.
+    noise = np.maximum(max(1e-12, 10 * np.sqrt(n) * np.finfo(float).eps) * mass, np.finfo(float).tiny)
     return obj, g, H, noise
 
 

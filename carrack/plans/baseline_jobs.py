@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from carrack.functions.metrics import smape, smape_pairs
 from carrack.operators import baseline as bl
 from carrack.operators import panel as pn
+from carrack.operators.settings import DEFAULTS, ForecastSettings
 from carrack.plans.panel_jobs import SeriesViews, series_views
 from carrack.session import scratch_path
 from carrack.sources.sinks import read_back, saved_table, write_partitioned
@@ -70,13 +71,14 @@ def base_forecast(spark: SparkSession, data_dir: str, **args) -> DataFrame:
     return _stats(spark, data_dir, **args).select(*S, "n", "base", "base_adj")
 
 
-def forecast_rows(stats: DataFrame, test_month: int, delta: F.Column | None = None) -> DataFrame:
+def forecast_rows(stats: DataFrame, test_month: int | F.Column, delta: F.Column | None = None,
+                  settings: ForecastSettings = DEFAULTS) -> DataFrame:
     """Forecast table rows: series keys, month, actual, forecast and the last
     observation reported beside it."""
     last_value = F.element_at(F.filter("values", lambda v: v.isNotNull()), -1)
     return stats.select(
         *S, F.lit(test_month).cast("int").alias("month_id"), "y_true",
-        bl.guarded_blend(stats, delta).alias("y_pred"),
+        bl.guarded_blend(delta, settings).alias("y_pred"),
         F.when(F.size(F.filter("values", lambda v: v.isNotNull())) > 0, last_value).alias("last_obs_value"),
         F.element_at("months", -1).alias("last_obs_month"))
 
@@ -108,7 +110,7 @@ def backtest_baseline_smape(spark: SparkSession, data_dir: str, ks=(1, 2, 3), **
     hist = views.histories()
     cut = bl.origins(hist, ks)
     st = bl.baseline(cut).checkpoint()
-    pred = st.select("reporter", "k", "actual", bl.guarded_blend(st).alias("forecast"))
+    pred = st.select("reporter", "k", "actual", bl.guarded_blend().alias("forecast"))
     return (pred.groupBy("reporter", "k")
             .agg(smape("actual", "forecast").alias("smape"), smape_pairs("actual", "forecast").alias("n_pairs"))
             .select("reporter", F.col("k").cast("int").alias("k"), "smape", "n_pairs"))

@@ -30,7 +30,7 @@ def run(spark, histories):
     rows = [(i, m, v, tm) for i, (m, v, tm) in enumerate(histories)]
     df = spark.createDataFrame(rows, SCHEMA).withColumn("n", F.size("values"))
     st = bl.baseline(df)
-    st = st.withColumn("y_pred", bl.guarded_blend(st))
+    st = st.withColumn("y_pred", bl.guarded_blend())
     return {r.sid: r for r in st.collect()}
 
 

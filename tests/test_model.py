@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from carrack.operators import features as ft
 from carrack.operators import model as md
+from carrack.operators.settings import DEFAULTS
 
 
 def test_average_ranks_share_ties(spark):
@@ -34,7 +35,7 @@ def test_spearman_matches_pandas_ranks(spark):
                                "month_id int, trade_value double, " + ", ".join(f"{n} double" for n in names))
     pdf = pd.DataFrame(rows, columns=df.columns).sort_values("month_id")
     exp = []
-    for lag in ft.EXOG_LAGS:
+    for lag in DEFAULTS.covariate_lags:
         for name in names:
             x = pdf.groupby("product_id_hs4")[name].shift(lag)
             for reporter, g in pdf.assign(x=x).replace([np.inf], np.nan).dropna(subset=["x", "trade_value"]).groupby("reporter"):
