@@ -22,19 +22,19 @@ SERIES = ["reporter", "product_id_hs4", "country_id", "trade_flow_name"]
 SOURCE_COLUMNS = ["reporter", "month_id", "trade_flow_name", "country_id", "product_id_hs4", "trade_value"]
 
 
-def harmonised_sources(*sources: DataFrame) -> DataFrame:
+def harmonised_sources(*sources: DataFrame, further: tuple[str, ...] = ()) -> DataFrame:
     """Union the trade sources, harmonise labels and codes, drop aggregate
-    partners and count identical rows once."""
+    partners and count identical rows once.  ``further`` columns are kept as they are."""
     rows = None
     for src in sources:
-        part = src.select(*SOURCE_COLUMNS)
+        part = src.select(*SOURCE_COLUMNS, *further)
         rows = part if rows is None else rows.unionByName(part)
     return (rows.select(
                 "reporter", "month_id",
                 panel_flow("trade_flow_name").alias("trade_flow_name"),
                 F.upper("country_id").alias("country_id"),
                 pad_hs4("product_id_hs4").alias("product_id_hs4"),
-                "trade_value")
+                "trade_value", *further)
             .where(not_aggregate_partner("country_id"))
             .distinct())
 

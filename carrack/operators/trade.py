@@ -23,8 +23,8 @@ ROLLUP_KEYS = ["reporter", "month_id", "trade_flow_name", "country_id", "product
 PARTNER_MONTH = ["reporter", "month_id", "country_id"]
 
 
-def clean_trade_lines(trade_rows: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Normalised customs lines, one per ``line_id``.
+def clean_trade_lines(trade_rows: DataFrame, dedupe: bool = True, further: tuple[str, ...] = ()) -> DataFrame:
+    """Normalised customs lines, one per ``line_id``, with the ``further`` columns as they are.
 
     Partner ids are trimmed and upper-cased, product codes repaired and cut to
     HS4, flows mapped to ``Imports`` / ``Exports``; lines without partner,
@@ -43,7 +43,7 @@ def clean_trade_lines(trade_rows: DataFrame, dedupe: bool = True) -> DataFrame:
                 partner_id("country_id").alias("country_id"),
                 "country_name",
                 hs4_of_product("product_id").alias("product_id_hs4"),
-                "trade_value")
+                "trade_value", *further)
             .where(F.col("country_id").isNotNull()
                    & F.col("product_id_hs4").isNotNull()
                    & F.col("trade_flow_name").isNotNull()))

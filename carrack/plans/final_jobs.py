@@ -18,13 +18,14 @@ from carrack.functions.codes import customs_flow, pad_hs4, partner_id
 from carrack.functions.metrics import smape, smape_pairs
 from carrack.operators import covariates as cov
 from carrack.operators import panel as pn
+from carrack.operators import trade_checks
 from carrack.operators.joins import join_small, small_side
 from carrack.operators.settings import DEFAULTS, ForecastSettings
 from carrack.operators.trade import product_dimension
 from carrack.plans.baseline_jobs import write_forecasts
 from carrack.plans.covariate_jobs import enrich_external, enrich_indicators, national_accounts
 from carrack.plans.model_jobs import ForecastContext, SeriesStatistics, fit_together, holdout_scores
-from carrack.plans.panel_jobs import SeriesViews, commodity_prices
+from carrack.plans.panel_jobs import SeriesViews, commodity_prices, harmonised_sources
 from carrack.session import scratch_path
 from carrack.sources.sinks import read_back, saved_table, write_partitioned
 from carrack.sources.tables import Tables
@@ -77,11 +78,38 @@ def final_dataset_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_final_dataset(spark, data_dir, scratch_path(spark, "final_dataset_build"))[0]
 
 
+def final_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly values of the finished tables' series, of all partners."""
+    rows = final_rows(spark, data_dir).where("country_id is not null and product_id_hs4 is not null")
+    return pn.summed_panel(pn.harmonised_sources(rows))
+
+
+def market_share_shift(spark: SparkSession, data_dir: str, before: tuple[int, int] = (202401, 202410),
+                       after: tuple[int, int] = (202501, 202510)) -> DataFrame:
+    """Which partners gained and lost market share between two periods."""
+    return trade_checks.market_share_shift(final_values(spark, data_dir), before, after)
+
+
+def check_finished_tables(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Compare the finished tables with what the raw data gives today.  Writes and returns the comparison per partner,
+    month and flow, and the finished files to rebuild with the number of differing partner months each holds."""
+    raw = pn.summed_panel(harmonised_sources(spark, data_dir, 0))
+    compared = saved_table(trade_checks.table_differences(final_values(spark, data_dir), raw), os.path.join(out_dir, "compared"))
+    keys = trade_checks.PARTNER_FLOW
+    held = pn.harmonised_sources(final_rows(spark, data_dir), further=("file_name",)).select("file_name", *keys).distinct()
+    files = held.join(compared.where("n_differ > 0").select(*keys), keys, "left_semi").groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("n_partner_months"))
+    return compared, saved_table(files, os.path.join(out_dir, "files_to_rebuild"))
+
+
+def finished_table_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return check_finished_tables(spark, data_dir, scratch_path(spark, "finished_table_check"))[0]
+
+
 def final_panel(spark: SparkSession, data_dir: str, top_n: int = 30) -> tuple[DataFrame, list[str]]:
     """Monthly values of the finished tables' series, cut to each month's top partners, with the names of their
     covariates.  Covariates depend on month and partner only, so they are attached after the rows are summed."""
-    rows = final_rows(spark, data_dir).where("country_id is not null and product_id_hs4 is not null")
-    summed = pn.summed_panel(pn.harmonised_sources(rows)).checkpoint()
+    summed = final_values(spark, data_dir).checkpoint()
     keys = ["reporter", "month_id", "trade_flow_name", "country_id"]
     kept = summed.join(small_side(pn.partner_ranks(summed, top_n).select(*keys)), keys, "left_semi")
     prices, codes = commodity_prices(spark, data_dir)

@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carrack.operators import trade
-from carrack.session import scratch_path
+from carrack.operators import trade, trade_checks
+from carrack.session import scratch_path, shared_dir
 from carrack.sources.sinks import read_back, saved_table, write_partitioned, write_table
 from carrack.sources.tables import Tables
 
@@ -76,6 +76,22 @@ def submission_scope(spark: SparkSession, data_dir: str, month: int = 202412, n:
     return trade.submission_scope(value_rollup(spark, data_dir), month, n, min_products)
 
 
+def trade_mirror_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both reporters' figures for the trade between them."""
+    return trade_checks.mirrored_flows(value_rollup(spark, data_dir))
+
+
+def trade_value_outliers(spark: SparkSession, data_dir: str, threshold: float = 3.5, min_lines: int = 10) -> DataFrame:
+    """Customs lines with values unusual for their product."""
+    shared_dir(spark)
+    return trade_checks.value_outliers(clean_lines(spark, data_dir), threshold, min_lines)
+
+
+def reporting_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each month's customs lines arrive."""
+    return trade_checks.reporting_delay(trade.clean_trade_lines(Tables(spark, data_dir).trade_rows, further=("loaded_at",)))
+
+
 def ingest_trade_extracts(spark: SparkSession, data_dir: str, out_dir: str,
                           min_products: int = 200) -> DataFrame:
     """Whole stage one: read the extracts with their declared schema, build

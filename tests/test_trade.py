@@ -18,6 +18,9 @@ CASES = [
     ("partner_top20", trade_jobs.partner_top20, ["reporter", "rank"]),
     ("monthly_totals", trade_jobs.monthly_totals, ["reporter", "month_id", "trade_flow_name"]),
     ("trade_extract_validation", trade_jobs.trade_extract_validation, ["line_id"]),
+    ("trade_mirror_check", trade_jobs.trade_mirror_check, ["month_id", "exporter", "importer", "product_id_hs4"]),
+    ("trade_value_outliers", trade_jobs.trade_value_outliers, ["line_id"]),
+    ("reporting_delay", trade_jobs.reporting_delay, ["reporter", "month_id", "delay"]),
     ("partner_name_variants", trade_jobs.partner_name_variants, ["reporter", "country_id", "country_name"]),
 ]
 
