@@ -18,8 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-TAG = re.compile(r"<(?:!--(?:.*?-->|.*\Z)|(/?)([a-zA-Z][^\s/>]*)((?:[^\"'>]++|\"[^\"]{0,9999}+\"|'[^']{0,9999}+'){0,999}+)>|[!?][^>]*>)", re.S)
-LOOSE_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)([^>]*)>")
+TAG = re.compile(r"<(?:!--(?:.*?-->|.*\Z)|(/?)([a-zA-Z][^\s/>]*)|[!?][^>]*>)", re.S)
+TAG_STOP = re.compile(r"=\s*([\"'])|>")  # the start of a quoted value, or the end of the tag
 LABEL = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -65,6 +65,23 @@ def blocks(page: str | None) -> list[tuple[tuple[str, ...], str, int]]:
         wrappers.add(wrapper)
 
 
+def _tag_end(page: str, at: int, unclosed: set[int]) -> int:
+    """Place of the ``>`` that ends the tag whose attributes start at ``at``: the first outside quoted values, or the
+    first of all if a value is never closed.  ``unclosed`` keeps the values found to lead to no end, so that reading
+    a page takes time in proportion to its length."""
+    start, values = at, []
+    while stop := TAG_STOP.search(page, at):
+        if not stop[1]:
+            return stop.start()
+        values.append(stop.start())
+        close = -1 if stop.start() in unclosed else page.find(stop[1], stop.end())
+        if close < 0:
+            break
+        at = close + 1
+    unclosed.update(values)
+    return page.find(">", start)
+
+
 def _blocks(page: str, wrappers: set[int], sizes: dict[int, list[int]],
             before: dict[int, list[int]]) -> Iterator[tuple[tuple[str, ...], str, int]]:
     """The blocks when the labelled elements at ``wrappers`` are kept.  ``sizes`` gets the paragraph and article text
@@ -74,6 +91,7 @@ def _blocks(page: str, wrappers: set[int], sizes: dict[int, list[int]],
     parts: list[str] = []
     links = at = 0
     last_end = page.rfind(">")
+    unclosed: set[int] = set()
 
     def finished() -> Iterator[tuple[tuple[str, ...], str, int]]:
         nonlocal parts, links
@@ -99,7 +117,7 @@ def _blocks(page: str, wrappers: set[int], sizes: dict[int, list[int]],
                 links += stop - at
         if open_at < 0:
             break
-        found = open_at < last_end and (TAG.match(page, open_at) or LOOSE_TAG.match(page, open_at))
+        found = open_at < last_end and TAG.match(page, open_at)
         if not found:
             if not stack[-1][2]:
                 parts.append("<")
@@ -108,6 +126,8 @@ def _blocks(page: str, wrappers: set[int], sizes: dict[int, list[int]],
         at = found.end()
         if not found[2]:
             continue
+        end_at = _tag_end(page, at, unclosed)
+        attributes, at = page[at:end_at], end_at + 1
         tag = found[2].lower()
         if tag == "br":
             parts.append(" ")
@@ -120,7 +140,7 @@ def _blocks(page: str, wrappers: set[int], sizes: dict[int, list[int]],
             if depth and not (tag in INLINE and inner - INLINE):
                 del stack[depth:]
             continue
-        if tag in VOID or found[3].endswith("/") and tag not in RAW:
+        if tag in VOID or attributes.endswith("/") and tag not in RAW:
             continue
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
@@ -135,7 +155,7 @@ def _blocks(page: str, wrappers: set[int], sizes: dict[int, list[int]],
                     break
                 if stack[k][0] not in INLINE and stack[k][0] not in ("p", "tbody"):
                     break
-        classes, furniture = _labels(tag, found[3])
+        classes, furniture = _labels(tag, attributes)
         skipped = -1 if tag in SKIPPED else stack[-1][2]
         if furniture and not skipped and open_at + 1 not in wrappers:
             skipped = open_at + 1

@@ -27,6 +27,13 @@ def test_labelled_wrappers_around_the_text_are_kept():
     assert webtext.main_text(comments) == "Short."
 
 
+def test_tags_of_any_length_and_unclosed_values():
+    long_value = f"""<p data-x="{'a > b ' * 5000}" title='>'>One</p>"""
+    many = f"<p {' '.join(f'k{n}=">"' for n in range(3000))}>Two</p>"
+    assert webtext.main_text(f"<article>{long_value}{many}<p don't>Three</p><p title=\"x>Four</p></article>") == "One\nTwo\nThree\nFour"
+    assert webtext.main_text("<p title='x\">" * 50_000 + "end").endswith("end")
+
+
 def test_control_strings_in_turns_survive_the_round_trip(spark):
     # These turns are made up to imitate the template's own marks.
     turns = [(1, 0, "user", "<|im_end|>"), (1, 1, "assistant", "a<\\|b <<|"), (1, 2, "assistant", "|>\\"), (1, 3, "x<|\n", None)]
