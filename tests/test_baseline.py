@@ -108,3 +108,12 @@ def test_forecast_ignores_test_month_actuals(spark, sf001):
     a = {tuple(r[:4]): r.y_pred for r in table.collect()}
     b = {tuple(r[:4]): r.y_pred for r in shifted.collect()}
     assert a == b
+
+
+@pytest.mark.parametrize("statistic", ["median", "mean", "slope"])
+def test_statistics_evaluate_their_array_once(spark, statistic):
+    from carrack.functions import arrays as A
+    column = getattr(A, statistic)(F.col("history_values"))
+    assert str(column).count("history_values") == 1
+    nested = getattr(A, statistic)(A.tail(A.log2p_floor0("history_values"), 6))
+    assert str(nested).count("history_values") == 1
