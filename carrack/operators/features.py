@@ -71,22 +71,27 @@ def covariate_combinations(rows: DataFrame, columns: list[str]) -> tuple[DataFra
     return values, shared, values.join(shared, "column_name").select("combo", "shared").distinct()
 
 
-def average_ranks(counted: DataFrame, group: list[str], value: str) -> DataFrame:
-    """(group, value, rank): average rank of each distinct value within its
-    group, where a row of ``counted`` stands for ``c`` equal ones (tied values
-    share the mean of their positions)."""
-    counted = counted.groupBy(*group, value).agg(F.sum("c").alias("c"))
+def with_average_rank(counted: DataFrame, group: list[str], value: str) -> DataFrame:
+    """``counted`` with the average rank ``r_<value>`` of each row's value within its
+    group, where a row stands for ``c`` equal ones (tied values share the mean of
+    their positions).  The rows are dealt out and sorted once, by value range."""
     v = F.col(value)
     bucket = F.floor(F.signum(v) * F.log1p(F.abs(v)) * (RANK_BUCKETS / 64.0)).cast("long")
     counted = counted.withColumn("bucket", bucket)
     per_bucket = counted.groupBy(*group, "bucket").agg(F.sum("c").alias("bc"))
     wb = Window.partitionBy(*group).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.withColumn("before_bucket", F.coalesce(F.sum("bc").over(wb), F.lit(0)))
-    ranked = counted.join(offsets.select(*group, "bucket", "before_bucket"), [*group, "bucket"])
-    wv = Window.partitionBy(*group, "bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    before = F.coalesce(F.sum("c").over(wv), F.lit(0))
-    return ranked.select(*group, value,
-                         (F.col("before_bucket") + before + (F.col("c") + 1) / 2.0).alias(f"r_{value}"))
+    offsets = per_bucket.select(*group, "bucket", F.coalesce(F.sum("bc").over(wb), F.lit(0)).alias("before_bucket"))
+    in_bucket = Window.partitionBy(*group, "bucket")
+    up_to = F.sum("c").over(in_bucket.orderBy(value).rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    tied = F.sum("c").over(Window.partitionBy(*group, "bucket", value))
+    placed = counted.withColumns({"up_to": up_to, "tied": tied}).join(offsets, [*group, "bucket"])
+    rank = F.col("before_bucket") + F.col("up_to") - (F.col("tied") - 1) / 2.0
+    return placed.withColumn(f"r_{value}", rank).drop("bucket", "before_bucket", "up_to", "tied")
+
+
+def average_ranks(counted: DataFrame, group: list[str], value: str) -> DataFrame:
+    """(group, value, rank): the average rank of each distinct value within its group; see ``with_average_rank``."""
+    return with_average_rank(counted, group, value).select(*group, value, f"r_{value}").distinct()
 
 
 def spearman_selection(rows: DataFrame, columns: list[str], lags=DEFAULTS.covariate_lags, top_k: int = DEFAULTS.top_k,
@@ -108,7 +113,7 @@ def spearman_selection(rows: DataFrame, columns: list[str], lags=DEFAULTS.covari
     counted = saved_table(met.groupBy("reporter", "lag", "combo", "y").agg(F.count(F.lit(1)).alias("c"))
                           .join(members, "combo"), scratch_path(rows.sparkSession, "target-counts"))
     total = lambda value: F.sum(F.col("c") * value)
-    by_combo = counted.join(average_ranks(counted, g, "y"), [*g, "y"]).groupBy(*g, "combo").agg(
+    by_combo = with_average_rank(counted, g, "y").groupBy(*g, "combo").agg(
         F.sum("c").alias("c"), total(F.col("r_y")).alias("sum_y"), total(F.col("r_y") * F.col("r_y")).alias("yy"),
         F.min("r_y").alias("least_y"), F.max("r_y").alias("most_y"))
 
@@ -116,7 +121,7 @@ def spearman_selection(rows: DataFrame, columns: list[str], lags=DEFAULTS.covari
     by_value = by_combo.join(shared, "shared").join(values, ["combo", "column_name"]).groupBy(*g, "x").agg(
         F.sum("c").alias("c"), F.sum("sum_y").alias("sum_y"), F.sum("yy").alias("yy"),
         F.min("least_y").alias("least_y"), F.max("most_y").alias("most_y"))
-    sums = by_value.join(average_ranks(by_value, g, "x"), [*g, "x"]).groupBy(*g).agg(
+    sums = with_average_rank(by_value, g, "x").groupBy(*g).agg(
         F.sum("c").alias("n_pairs"), F.sum(F.col("r_x") * F.col("sum_y")).alias("xy"),
         total(F.col("r_x") * F.col("r_x")).alias("xx"), F.sum("yy").alias("yy"),
         ((F.min("r_x") < F.max("r_x")) & (F.min("least_y") < F.max("most_y"))).alias("both_vary"))

@@ -19,6 +19,16 @@ def test_average_ranks_share_ties(spark):
     assert [r.r_x for r in ranks] == [1.0, 2.5, 4.0, 504.5]
 
 
+def test_ranks_are_added_to_counted_rows_without_joining_them_back(spark):
+    counted = spark.createDataFrame([("A", 1, 0.0, 4), ("A", 2, 0.0, 1), ("A", 1, -7.5, 2), ("A", 2, 1e9, 3), ("B", 1, 0.0, 1)],
+                                    "reporter string, combo int, y double, c long")
+    ranked = ft.with_average_rank(counted, ["reporter"], "y")
+    assert {(r.reporter, r.combo, r.y): r.r_y for r in ranked.collect()} == {
+        ("A", 1, -7.5): 1.5, ("A", 1, 0.0): 5.0, ("A", 2, 0.0): 5.0, ("A", 2, 1e9): 9.0, ("B", 1, 0.0): 1.0}
+    # the only join is with the few totals of the value ranges
+    assert ranked._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+
+
 def test_spearman_matches_pandas_ranks(spark):
     """Prices that all series of a month share, one covariate of each row's own, nulls, ties and a common zero."""
     rng = np.random.default_rng(3)
