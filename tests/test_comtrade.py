@@ -10,6 +10,7 @@ import re
 import pandas as pd
 import pytest
 
+from carrack.operators import comtrade
 from carrack.plans import comtrade_jobs as cj
 
 MONTHLY = re.compile(r"^[A-Z]{3}_[MX]_[0-9]{6}.*_HS4\.csv$")
@@ -155,3 +156,11 @@ def test_normalize_fails_naming_missing_columns(spark, data_root):
     merged = cj.merged_lines(spark, f"{data_root}/sf0.001", ("USA",)).drop("qty", "cmdCode")
     with pytest.raises(ValueError, match="cmdCode, qty"):
         comtrade.normalize_merged(merged)
+
+
+def test_only_the_wanted_fields_of_a_line_are_kept(spark):
+    lines = spark.createDataFrame([("a.csv", 1, b'x,"1,""5""",,9'), ("a.csv", 2, b"x")], "file_name string, line_no int, raw binary")
+    files = spark.createDataFrame([("a.csv", True, ["k", "v", "qty"])], "file_name string, utf8 boolean, names array<string>")
+    rows = comtrade.parse_data_lines(lines, files, ["v", "none", "k", "qty"]).orderBy("line_no").collect()
+    assert [(r.fields, r.n_fields, r.header_fields, r.has_qty) for r in rows] == [
+        (['1,"5"', None, "x", None], 4, 3, True), ([None, None, "x", None], 1, 3, True)]
