@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from carrack.functions import arrays as A
 from carrack.operators import panel as pn
@@ -47,7 +48,8 @@ def covariate_detection(panel: DataFrame) -> DataFrame:
     cands = covariate_candidates(panel)
     if not cands:
         return panel.sparkSession.createDataFrame([], "column_name string, n_values bigint")
-    counts = panel.agg(*[F.count(F.col(c).cast("string").try_cast("double")).alias(c) for c in cands])
+    numbers = {f.name for f in panel.schema if isinstance(f.dataType, NumericType)}
+    counts = panel.agg(*[F.count(c if c in numbers else F.col(c).cast("string").try_cast("double")).alias(c) for c in cands])
     stacked = counts.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("long").alias("n_values")) for c in cands
     ])).alias("e")).select("e.*")

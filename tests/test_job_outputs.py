@@ -43,6 +43,12 @@ def test_indicators_attach_to_statistics_office_rows(spark, sf001, tmp_path):
     assert not coverage.isEmpty()
 
 
+def test_saved_merged_lines_are_read_by_column(spark, sf001):
+    rows = comtrade_jobs.normalized_rows(spark, sf001, min_products=5).select("country_id", "trade_value")
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "primaryValue" in plan and "partnerDesc" not in plan
+
+
 def test_missing_columns_are_named_with_their_file(spark):
     # A made-up monthly file without partnerISO.
     header = b"reporterISO,period,flowDesc,partnerDesc,cmdCode,primaryValue,qty"

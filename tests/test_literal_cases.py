@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from carrack.functions.codes import customs_flow, hs4_of_product, partner_id
-from carrack.functions.csvtext import raw_tokens
+from carrack.functions.csvtext import csv_fields, raw_tokens
 from carrack.operators import baseline
 from carrack.operators.comtrade import normalize_merged
 from carrack.operators.panel import last_observation
@@ -18,6 +18,11 @@ def test_quoted_field_of_any_length_is_one_field(spark):
     assert [len(f) for f in row.f] == [1, len(long), 1]
 
 
+def test_quotes_are_removed_and_empty_fields_are_null(spark):
+    row = spark.createDataFrame([('"","a ""b"", c",,",x, ',)], "line string").select(csv_fields("line").alias("f")).first()
+    assert row.f == [None, 'a "b", c', None, '"', "x", " "]
+
+
 def test_blank_product_codes_are_dropped(spark):
     names = spark.createDataFrame([("  ", "blank", 1), ("101", " live animals ", 2)],
                                   "product_id_hs4 string, product_name_hs4 string, sheet_row int")
