@@ -103,10 +103,11 @@ class ForecastContext:
                                               & (F.col("k") <= self.settings.backtest_depth))
         lags = F.col("full_lags") if self.settings.lags_from_full_history else ft.target_lags()
         label = bl.log_scale(F.col("actual"), self.settings) - bl.log_scale(F.col("base_k"), self.settings)
-        st = self._features(cut, lags).withColumn("label", label).checkpoint()
-        return (st.where(F.col("label").isNotNull() & ~F.isnan("label"))
-                .select(*S, F.col("k").cast("int").alias("k"), "label", "base_k",
-                        *[F.col(c).cast("double").alias(c) for c in ft.BASE_FEATURES], "exog"))
+        # Only the result's columns are saved, without the histories they come from.
+        rows = self._features(cut, lags).select(
+            *S, F.col("k").cast("int").alias("k"), label.alias("label"), "base_k",
+            *[F.col(c).cast("double").alias(c) for c in ft.BASE_FEATURES], "exog").checkpoint()
+        return rows.where(F.col("label").isNotNull() & ~F.isnan("label"))
 
     def fit(self) -> DataFrame:
         """One Huber model per reporter, all fitted together; reporters below

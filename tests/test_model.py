@@ -140,7 +140,9 @@ def test_no_coefficients_reproduce_the_baseline(spark, sf001):
     base = {tuple(r[:4]): r.y_pred for r in baseline_jobs.baseline_forecast_table(views).collect()}
     assert fixed.keys() == base.keys() and len(base) > 0
     assert all(fixed[k] == pytest.approx(base[k], rel=1e-12) for k in base)
-    train = ctx.training_set().toPandas()
+    training = ctx.training_set()
+    assert "months#" not in training._jdf.queryExecution().executedPlan().toString()  # histories are not saved with it
+    train = training.toPandas()
     assert len(train) > 0 and train["k"].isin([1, 2, 3]).all()
 
 
