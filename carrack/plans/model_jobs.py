@@ -132,7 +132,9 @@ class ForecastContext:
             frame = frame.withColumn("coef", F.lit(None).cast("map<string,double>"))
         else:
             frame = join_small(frame, md.coefficient_maps(coefficients), "reporter", "left")
-        return forecast_rows(frame, self.views.test_month, md.correction(ft.BASE_FEATURES), self.settings)
+        # The forecast reads the correction several times; as a column it is computed once.
+        frame = frame.withColumn("delta", md.correction(ft.BASE_FEATURES))
+        return forecast_rows(frame, self.views.test_month, F.col("delta"), self.settings)
 
 
 def _fit_all(contexts: list[ForecastContext]) -> list[tuple[dict, dict, dict]]:

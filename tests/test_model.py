@@ -140,6 +140,8 @@ def test_no_coefficients_reproduce_the_baseline(spark, sf001):
     base = {tuple(r[:4]): r.y_pred for r in baseline_jobs.baseline_forecast_table(views).collect()}
     assert fixed.keys() == base.keys() and len(base) > 0
     assert all(fixed[k] == pytest.approx(base[k], rel=1e-12) for k in base)
+    corrected = ctx.forecasts(model_jobs.coefficients_frame(spark, {"USA": {"intercept": 0.1}}))
+    assert corrected._jdf.queryExecution().optimizedPlan().toString().count("map_entries(") == 1  # one correction per row
     training = ctx.training_set()
     assert "months#" not in training._jdf.queryExecution().executedPlan().toString()  # histories are not saved with it
     train = training.toPandas()
