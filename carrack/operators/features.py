@@ -5,9 +5,9 @@ correction model.
 Scale notes.  Spearman's coefficient needs average ranks over all pairs of a
 (reporter, column, lag) set.  Covariates such as prices are the same for all
 series of a month, so their values come in few combinations.  Rows are
-therefore not repeated for every column: targets are counted and ranked once per
-lag and combination, for all columns that have a value in the same combinations,
-and the columns are told apart afterwards, on one row per combination.  A target
+therefore not repeated for every column: targets are counted once per lag and
+combination and sorted once, with one running count for all columns that have a value in
+the same combinations, and the columns are told apart afterwards, on one row per combination.  A target
 value that most rows share (zero, say) is one counted row per combination, so no
 task holds all of its pairs.  Ranks come from counts: values are split into ranges
 by a monotone log-scale bucket, bucket totals give each range's offset, and a
@@ -73,22 +73,29 @@ def covariate_combinations(rows: DataFrame, columns: list[str]) -> tuple[DataFra
     return values, shared, values.join(shared, "column_name").select("combo", "shared").distinct()
 
 
-def with_average_rank(counted: DataFrame, group: list[str], value: str) -> DataFrame:
+def with_average_rank(counted: DataFrame, group: list[str], value: str, counts: dict[str, str] | None = None) -> DataFrame:
     """``counted`` with the average rank ``r_<value>`` of each row's value within its
     group, where a row stands for ``c`` equal ones (tied values share the mean of
-    their positions).  The rows are dealt out and sorted once, by value range."""
+    their positions).  The rows are dealt out and sorted once, by value range.
+
+    ``counts`` names further ways to count the rows, each with the column for its rank: a row that counts 0
+    in one of them takes no place in that ranking."""
+    counts = counts or {"c": f"r_{value}"}
     v = F.col(value)
     bucket = F.floor(F.signum(v) * F.log1p(F.abs(v)) * (RANK_BUCKETS / 64.0)).cast("long")
-    counted = counted.withColumn("bucket", bucket)
-    per_bucket = counted.groupBy(*group, "bucket").agg(F.sum("c").alias("bc"))
+    # Sorting compares the first column fastest, so one that tells the ranges apart leads.
+    counted = counted.withColumn("bucket", bucket).withColumn("range", F.xxhash64(*group, "bucket"))
+    keys = ["range", *group, "bucket"]
+    per_bucket = counted.groupBy(*keys).agg(*[F.sum(c).alias(f"all_{c}") for c in counts])
     wb = Window.partitionBy(*group).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(*group, "bucket", F.coalesce(F.sum("bc").over(wb), F.lit(0)).alias("before_bucket"))
-    in_bucket = Window.partitionBy(*group, "bucket")
-    up_to = F.sum("c").over(in_bucket.orderBy(value).rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    tied = F.sum("c").over(Window.partitionBy(*group, "bucket", value))
-    placed = counted.withColumns({"up_to": up_to, "tied": tied}).join(offsets, [*group, "bucket"])
-    rank = F.col("before_bucket") + F.col("up_to") - (F.col("tied") - 1) / 2.0
-    return placed.withColumn(f"r_{value}", rank).drop("bucket", "before_bucket", "up_to", "tied")
+    offsets = per_bucket.select(*keys, *[F.coalesce(F.sum(f"all_{c}").over(wb), F.lit(0)).alias(f"before_{c}") for c in counts])
+    up_to = Window.partitionBy(*keys).orderBy(value).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    tied = Window.partitionBy(*keys, value)
+    placed = (counted.withColumns({f"up_to_{c}": F.sum(c).over(up_to) for c in counts})
+              .withColumns({f"tied_{c}": F.sum(c).over(tied) for c in counts}).join(offsets, keys))
+    ranks = [(F.col(f"before_{c}") + F.col(f"up_to_{c}") - (F.col(f"tied_{c}") - 1) / 2.0).alias(rank)
+             for c, rank in counts.items()]
+    return placed.select(*[c for c in counted.columns if c not in ("range", "bucket")], *ranks)
 
 
 def average_ranks(counted: DataFrame, group: list[str], value: str) -> DataFrame:
@@ -96,6 +103,24 @@ def average_ranks(counted: DataFrame, group: list[str], value: str) -> DataFrame
     return with_average_rank(counted, group, value).select(*group, value, f"r_{value}").distinct()
 
 
+def ranks_by_combination(counted: DataFrame, sets: list[int]) -> DataFrame:
+    """What the correlation needs of the targets' ranks, per reporter, lag, set of combinations and combination.
+
+    ``counted`` holds targets ``y`` with one count ``c0``, ``c1``, ... for each of the ``sets``, 0 outside the set."""
+    if not sets:
+        return counted.sparkSession.createDataFrame(
+            [], "reporter string, lag int, combo long, shared long, c long, sum_y double, yy double, least_y double, most_y double")
+    ranked = with_average_rank(counted, ["reporter", "lag"], "y", {f"c{k}": f"r{k}" for k in range(len(sets))})
+    sums = []
+    for k, key in enumerate(sets):
+        c, r = F.col(f"c{k}"), F.col(f"r{k}")
+        sums.append(F.struct(F.lit(key).cast("long").alias("shared"), F.sum(c).alias("c"), F.sum(c * r).alias("sum_y"),
+                             F.sum(c * r * r).alias("yy"), F.min(F.when(c > 0, r)).alias("least_y"),
+                             F.max(F.when(c > 0, r)).alias("most_y")))
+    return (ranked.groupBy("reporter", "lag", "combo").agg(F.array(*sums).alias("sums"))
+            .select("reporter", "lag", "combo", F.inline("sums")).where("c > 0"))
+
+
 def spearman_selection(rows: DataFrame, columns: list[str], lags=DEFAULTS.covariate_lags, top_k: int = DEFAULTS.top_k,
                        min_pairs: int = MIN_PAIRS) -> DataFrame:
     """Top ``top_k`` (column, lag) per reporter by |Spearman rho| between the target at history row i and the
@@ -111,13 +136,14 @@ def spearman_selection(rows: DataFrame, columns: list[str], lags=DEFAULTS.covari
     entries = F.array(*[F.struct(F.lit(lag).alias("lag"), F.lag("combo", lag).over(history).alias("combo")) for lag in lags])
     targets = keyed.select("reporter", (F.col("trade_value") + 0.0).alias("y"), entries.alias("lagged"))
     met = targets.where(finite("y")).select("reporter", "y", F.inline("lagged")).where("combo is not null")
-    g = ["reporter", "lag", "shared"]
+    # The rows are sorted once for all sets of combinations: each set has its own count column, at most one per covariate.
+    sets = [r.shared for r in shared.select("shared").distinct().orderBy("shared").collect()]
+    held = members.groupBy("combo").agg(F.collect_set("shared").alias("held"))
+    in_set = [F.when(F.array_contains("held", key), F.col("c")).otherwise(0).alias(f"c{k}") for k, key in enumerate(sets)]
     counted = saved_table(met.groupBy("reporter", "lag", "combo", "y").agg(F.count(F.lit(1)).alias("c"))
-                          .join(members, "combo"), scratch_path(rows.sparkSession, "target-counts"))
-    total = lambda value: F.sum(F.col("c") * value)
-    by_combo = with_average_rank(counted, g, "y").groupBy(*g, "combo").agg(
-        F.sum("c").alias("c"), total(F.col("r_y")).alias("sum_y"), total(F.col("r_y") * F.col("r_y")).alias("yy"),
-        F.min("r_y").alias("least_y"), F.max("r_y").alias("most_y"))
+                          .join(held, "combo").select("reporter", "lag", "combo", "y", *in_set),
+                          scratch_path(rows.sparkSession, "target-counts"))
+    by_combo = ranks_by_combination(counted, sets)
 
     g = ["reporter", "column_name", "lag"]
     by_value = by_combo.join(shared, "shared").join(values, ["combo", "column_name"]).groupBy(*g, "x").agg(
@@ -125,7 +151,7 @@ def spearman_selection(rows: DataFrame, columns: list[str], lags=DEFAULTS.covari
         F.min("least_y").alias("least_y"), F.max("most_y").alias("most_y"))
     sums = with_average_rank(by_value, g, "x").groupBy(*g).agg(
         F.sum("c").alias("n_pairs"), F.sum(F.col("r_x") * F.col("sum_y")).alias("xy"),
-        total(F.col("r_x") * F.col("r_x")).alias("xx"), F.sum("yy").alias("yy"),
+        F.sum(F.col("c") * F.col("r_x") * F.col("r_x")).alias("xx"), F.sum("yy").alias("yy"),
         ((F.min("r_x") < F.max("r_x")) & (F.min("least_y") < F.max("most_y"))).alias("both_vary"))
     # ranks add up to n (n + 1) / 2 on either side, ties or not
     n = F.col("n_pairs")

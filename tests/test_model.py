@@ -29,6 +29,13 @@ def test_ranks_are_added_to_counted_rows_without_joining_them_back(spark):
     assert ranked._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
 
 
+def test_targets_are_ranked_for_several_sets_of_months_in_one_sort(spark):
+    counted = spark.createDataFrame([("A", 1, 7, 5.0, 1, 2), ("A", 1, 8, 3.0, 3, 0), ("A", 1, 8, 9.0, 1, 0)],
+                                    "reporter string, lag int, combo long, y double, c0 long, c1 long")
+    found = {(r.combo, r.shared): (r.c, r.sum_y, r.least_y, r.most_y) for r in ft.ranks_by_combination(counted, [40, 41]).collect()}
+    assert found == {(7, 40): (1, 4.0, 4.0, 4.0), (8, 40): (4, 11.0, 2.0, 5.0), (7, 41): (2, 3.0, 1.5, 1.5)}
+
+
 def test_spearman_matches_pandas_ranks(spark):
     """Prices that all series of a month share, one covariate of each row's own, nulls, ties and a common zero."""
     rng = np.random.default_rng(3)
