@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from carrack.operators import panel as pn
+from carrack.plans.panel_jobs import SeriesViews
 
 ROW = "reporter string, product_id_hs4 string, country_id string, trade_flow_name string, month_id int, trade_value double"
 
@@ -39,6 +40,13 @@ def test_alignment_needs_a_training_and_a_test_row(spark):
     assert [r.month_id for r in pn.training_rows(rows, aligned, 202501, 202509).collect()] == [202508]
 
 
+def test_views_read_saved_training_rows(spark):
+    rows = _rows(spark, ("0101", "CAN", 202508, 1.0), ("0101", "CAN", 202510, 2.0), ("0102", "CAN", 202508, 1.0))
+    views = SeriesViews(rows, [], 202501, 202509, 202510)
+    assert [(r.product_id_hs4, r.month_id) for r in views.rows.collect()] == [("0101", 202508)]
+    assert "Join" not in views.rows._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_histories_and_lags_follow_rows_not_calendar_months(spark):
     rows = _rows(spark, ("0101", "CAN", 202503, 3.0), ("0101", "CAN", 202501, 1.0), ("0101", "CAN", 202502, None))
     history = pn.series_histories(rows).first()
